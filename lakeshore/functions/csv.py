@@ -26,9 +26,13 @@ def _unquote(field: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """Fields of one CSV line (without its line break) as array<string>."""
+    """Fields of one CSV line (without its line break) as array<string>.
+
+    Lines without a quote character, the common case, take a plain split; only
+    quoted lines pay for the field-matching expression.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(raw, _unquote)
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ",", -1))
 
 
 def split_data_line(line: Column) -> Column:

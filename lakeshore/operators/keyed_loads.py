@@ -40,6 +40,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +86,7 @@ def resolve_failures(loads: DataFrame, rows: DataFrame) -> DataFrame:
         .select("load_id", "dep_id")
         .distinct()
     )
-    checkpoint_dir(loads.sparkSession)
-    edges = edges.checkpoint(eager=True)
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     has_edges = edges.select("load_id").distinct().withColumn("dep", F.lit(True))
     status = (
         risky.join(has_edges, "load_id", "left")
@@ -105,6 +105,10 @@ def resolve_failures(loads: DataFrame, rows: DataFrame) -> DataFrame:
 def _settle(status: DataFrame, edges: DataFrame) -> DataFrame:
     """Decide undecided risky loads: failed when an earlier applied risky load
     shares a repeated time, applied when all such loads failed."""
+    status = status.persist(StorageLevel.MEMORY_AND_DISK)
+    if status.where(F.col("applied").isNull()).limit(1).count() == 0:
+        return status
+    checkpoint_dir(status.sparkSession)
     status = status.checkpoint(eager=True)
     while status.where(F.col("applied").isNull()).limit(1).count() > 0:
         dep = status.select(F.col("load_id").alias("dep_id"), F.col("applied").alias("dep_applied"))
@@ -141,7 +145,8 @@ class KeyedLoads:
     @cached_property
     def status(self) -> DataFrame:
         """Every load with ``applied``."""
-        return self.loads.join(resolve_failures(self.loads, self.rows), "load_id")
+        status = self.loads.join(resolve_failures(self.loads, self.rows), "load_id")
+        return status.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def applied_rows(self) -> DataFrame:
@@ -164,7 +169,7 @@ class KeyedLoads:
             F.max_by("vals", "ord").alias("last_vals"),
             F.max_by("load_id", "ord").alias("last_load_id"),
             F.count(F.lit(1)).alias("loads"),
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def lake(self) -> DataFrame:
@@ -176,7 +181,8 @@ class KeyedLoads:
         joined = self.applied_rows.join(pt, [*TIME_KEY, "ord"])
         same = F.col("last_ord") == F.col("ord")
         vals = [F.when(same, F.col(c)).otherwise(F.col(f"last_vals.{c}")).alias(c) for c in self.value_columns]
-        return joined.select(*TIME_KEY, *vals, "line_no", "load_id", "last_load_id")
+        out = joined.select(*TIME_KEY, *vals, "line_no", "load_id", "last_load_id")
+        return out.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def tables(self) -> DataFrame:

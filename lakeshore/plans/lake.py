@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.dates import daily_date, reading_date
 from lakeshore.functions.paths import lake_location
 from lakeshore.operators.keyed_loads import TABLE_KEY, KeyedLoads
-from lakeshore.plans.staged import ParsedStaging, Staging
+from lakeshore.plans.staged import ParsedStaging, parsed_staging
 
 LAKE_COLUMNS = ["dataset", "table_name", "time", "tavg", "tmin", "tmax", "prcp"]
 
@@ -44,10 +44,9 @@ class Lake:
     loads: KeyedLoads
 
     @classmethod
-    def build(cls, staging: Staging, order: Column | None = None, versions: DataFrame | None = None) -> "Lake":
+    def build(cls, parsed: ParsedStaging, order: Column | None = None, versions: DataFrame | None = None) -> "Lake":
         """Load ``versions`` (default: every staged version) in ``order``
         (default: staging time, then file id)."""
-        parsed = ParsedStaging.of(staging)
         files = parsed.files if versions is None else parsed.files.join(versions.select("file_id"), "file_id", "left_semi")
         order = staging_order() if order is None else order
         loads = files.where("loadable").select(
@@ -58,7 +57,7 @@ class Lake:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Lake":
-        return cls.build(Staging.read(spark, folder))
+        return cls.build(parsed_staging(spark, folder))
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -92,6 +91,21 @@ class Lake:
         return routing.unionByName(merge)
 
 
+_BUILT: dict[tuple[int, str], Lake] = {}
+
+
+def lake_of(spark: SparkSession, folder: str) -> Lake:
+    """The lake built from ``folder``'s landing zone, built once per session.
+
+    Reports over the lake share one build: its parsed rows and load outcomes
+    stay persisted for the session.
+    """
+    key = (id(spark), folder)
+    if key not in _BUILT:
+        _BUILT[key] = Lake.read(spark, folder)
+    return _BUILT[key]
+
+
 def with_dates(df: DataFrame, hourly: bool = True) -> DataFrame:
     """Add ``date`` read from ``time`` (daily layouts, plus hourly if asked)."""
     return df.withColumn("date", reading_date(F.col("time")) if hourly else daily_date(F.col("time")))

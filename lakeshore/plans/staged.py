@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,9 +108,24 @@ class ParsedStaging:
             .withColumn("loadable", F.col("problem").isNull())
             .drop("header_ok")
         )
-        rows = parsed_rows(staging.lines, header)
+        # The parsed rows feed several joins and the failure resolution; keep
+        # them (spilling to disk when large) rather than re-splitting lines.
+        rows = parsed_rows(staging.lines, header).persist(StorageLevel.MEMORY_AND_DISK)
+        files = files.persist(StorageLevel.MEMORY_AND_DISK)
         good = rows.where(F.col("header_ok") & F.col("time").isNotNull()).drop("header_ok")
         quarantined = rows.where(F.col("header_ok") & F.col("time").isNull()).select(
             "file_id", "line_no", F.lit("empty_time").alias("reason")
         )
         return cls(files, good, quarantined)
+
+
+_PARSED: dict[tuple[int, str], ParsedStaging] = {}
+
+
+def parsed_staging(spark: SparkSession, folder: str) -> ParsedStaging:
+    """The parsed landing zone of ``folder``, parsed once per session; every
+    job over the same folder shares its persisted rows."""
+    key = (id(spark), folder)
+    if key not in _PARSED:
+        _PARSED[key] = ParsedStaging.of(Staging.read(spark, folder))
+    return _PARSED[key]

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lakeshore") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lakeshore", driver_memory: str = "8g"
+) -> SparkSession:
     """Create a session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -19,6 +21,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

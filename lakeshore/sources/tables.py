@@ -10,6 +10,20 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-split scan as many partitions as the cluster has cores.
+
+    A Parquet file written as one row group is read by one task however large
+    it is; row-wise work that follows (CSV splitting, JSON parsing) would then
+    run on one core. Round-robin spreading is immune to skewed keys. Scans that
+    already have enough partitions, as any large input has, are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def staged_files(spark: SparkSession, folder: str) -> DataFrame:
     """The staging listing, one row per staged version (listing repeats removed)."""
     return load(spark, folder, "staged_files").dropDuplicates(["file_id"])
@@ -21,4 +35,4 @@ def file_lines(spark: SparkSession, folder: str) -> DataFrame:
     The listing of lines holds each line once, so no de-duplication (and no
     shuffle of the largest table) is needed here.
     """
-    return load(spark, folder, "file_lines")
+    return spread(load(spark, folder, "file_lines"))

@@ -42,7 +42,7 @@ def number(field):
 
 def parse_file(lines: list[str]):
     """(header_ok, rows) where rows are (line_no, time, values)."""
-    header = [n.strip().lower() for n in split(lines[0].lstrip("\ufeff"))]
+    header = [n.strip().lower() for n in split(lines[0].lstrip("\ufeff").removesuffix("\r"))]
     if any(c not in header for c in NEEDED):
         return False, []
     pos = {c: header.index(c) for c in NEEDED}
