@@ -67,7 +67,18 @@ def manifest_location_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return m.where(bad).select("manifest_id", "position", "location", "ddl_location")
 
 
-def published_tables(objects: DataFrame, schemas: DataFrame, registered: DataFrame) -> DataFrame:
+def catalog_names(schemas: DataFrame, registered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lower-cased schema names (``skey``) and schema/table name pairs
+    (``skey``, ``tkey``) that a catalog holds; tables whose schema id is
+    unknown belong to no schema."""
+    known_schemas = schemas.select(F.lower("name").alias("skey")).distinct()
+    known_tables = registered.join(schemas.select("schema_id", F.lower("name").alias("skey")), "schema_id").select(
+        "skey", F.lower("name").alias("tkey")
+    ).distinct()
+    return known_schemas, known_tables
+
+
+def published_tables(objects: DataFrame, known_schemas: DataFrame, known_tables: DataFrame) -> DataFrame:
     """Tables that manifests create, applied in (written_at, manifest_id,
     position) order against an existing catalog.
 
@@ -80,10 +91,6 @@ def published_tables(objects: DataFrame, schemas: DataFrame, registered: DataFra
     )
     order = F.struct("written_at", "manifest_id", "position")
     o = complete.withColumn("ord", order).withColumn("skey", F.lower("schema_name")).withColumn("tkey", F.lower("table_name"))
-    known_schemas = schemas.select(F.lower("name").alias("skey")).distinct()
-    known_tables = registered.join(schemas.select("schema_id", F.lower("name").alias("skey")), "schema_id").select(
-        "skey", F.lower("name").alias("tkey")
-    ).distinct()
     first_table = o.groupBy("skey", "tkey").agg(F.min("ord").alias("ord"))
     created = o.join(first_table, ["skey", "tkey", "ord"]).join(known_tables, ["skey", "tkey"], "left_anti")
     first_schema = (
@@ -101,6 +108,7 @@ def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Tables registered from manifest documents, each schema and table
     created only if absent, over the manifest's location."""
     objects = manifest_objects(_manifests(spark, folder))
-    return published_tables(
-        objects, tables.load(spark, folder, "catalog_schemas"), tables.load(spark, folder, "catalog_tables")
+    known_schemas, known_tables = catalog_names(
+        tables.load(spark, folder, "catalog_schemas"), tables.load(spark, folder, "catalog_tables")
     )
+    return published_tables(objects, known_schemas, known_tables)

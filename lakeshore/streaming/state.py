@@ -1,0 +1,43 @@
+"""Small helpers for stream state kept on shared storage.
+
+Every micro-batch writes its results into a folder named after its batch id
+and marks it done with Spark's ``_SUCCESS`` file. A batch replayed after a
+failure finds its marker and does nothing, so sinks are exactly-once even
+though ``foreachBatch`` itself is at-least-once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def batch_folder(root: str, name: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{name}/batch={batch_id:012d}"
+
+
+def is_committed(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
+    return exists(spark, batch_folder(root, name, batch_id) + "/_SUCCESS")
+
+
+def committed_batches(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Ids of the committed batches of output ``name``, ascending."""
+    p, fs = _fs(spark, f"{root.rstrip('/')}/{name}")
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        n = st.getPath().getName()
+        if n.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(int(n.split("=", 1)[1]))
+    return sorted(out)
