@@ -44,6 +44,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.numbering import number_rows
 from lakeshore.session import checkpoint_dir
 
 TABLE_KEY = ["dataset", "table_name"]
@@ -58,7 +59,8 @@ def _load_times(loads: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame
     file_risk = file_times.groupBy("file_id").agg((F.max("n") > 1).alias("risky"))
     keyed = loads.select("load_id", "ord", "file_id", *TABLE_KEY).join(file_risk, "file_id", "left")
     keyed = keyed.withColumn("risky", F.coalesce("risky", F.lit(False)))
-    lt = keyed.join(file_times, "file_id")
+    # Used three times below; kept rather than re-joined each time.
+    lt = keyed.join(file_times, "file_id").persist(StorageLevel.MEMORY_AND_DISK)
     return lt, keyed
 
 
@@ -134,6 +136,18 @@ def _settle(status: DataFrame, edges: DataFrame) -> DataFrame:
     return status
 
 
+def ranked(loads: DataFrame) -> DataFrame:
+    """Replace a composite ``ord`` by its rank (1, 2, ...) among all loads.
+
+    Loads are one row per file, and ranking them once with the distributed
+    numbering lets every later min/max over ``ord`` use fixed-width hash
+    aggregation instead of sorting rows by a struct.
+    """
+    if dict(loads.dtypes)["ord"] in ("bigint", "int"):
+        return loads
+    return number_rows(loads, [F.col("ord")], "_rank").drop("ord").withColumnRenamed("_rank", "ord")
+
+
 @dataclass
 class KeyedLoads:
     """The outcome of applying ``loads`` in ``ord`` order; see module doc."""
@@ -142,6 +156,9 @@ class KeyedLoads:
     rows: DataFrame
     value_columns: tuple[str, ...] = ("tavg", "tmin", "tmax", "prcp")
 
+    def __post_init__(self) -> None:
+        self.loads = ranked(self.loads)
+
     @cached_property
     def status(self) -> DataFrame:
         """Every load with ``applied``."""
