@@ -112,3 +112,12 @@ def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
         tables.load(spark, folder, "catalog_schemas"), tables.load(spark, folder, "catalog_tables")
     )
     return published_tables(objects, known_schemas, known_tables)
+
+
+# Reference SQL (DuckDB, tables as views under their names), used to test the
+# document reader.
+READ_MANIFEST_DOCUMENTS_SQL = """
+SELECT path, arg_max(manifest_id, (written_at, manifest_id)) AS manifest_id,
+       arg_max(doc, (written_at, manifest_id)) AS doc
+FROM manifests GROUP BY path
+"""

@@ -73,11 +73,19 @@ def versions(folder: str):
     return out
 
 
+FIRST: dict = {}
+STAGED: dict = {}
+CLASSIFIED: dict = {}
+
+
 def load_all(folder: str, key=lambda r: (r.staged_at, r.file_id), only=None):
     """Apply every version in ``key`` order. Returns (tables, outcome) where
     tables maps (dataset, table) to a list of [time, values, file_id]."""
     tables: dict = {}
     outcome = {}
+    FIRST.clear()
+    STAGED.clear()
+    CLASSIFIED.clear()
     for r, lines in sorted(versions(folder), key=lambda x: key(x[0])):
         if only is not None and not only(r):
             continue
@@ -101,7 +109,10 @@ def load_all(folder: str, key=lambda r: (r.staged_at, r.file_id), only=None):
             continue
         if current is None:
             current = tables[k] = []
+            FIRST[k] = (r.file_id, container, rows)
         outcome[r.file_id] = "applied"
+        STAGED[r.file_id] = r.staged_at
+        CLASSIFIED[r.file_id] = (k, sum(1 for t in counts if t in existing), sum(1 for t in counts if t not in existing))
         by_time = {t: v for _, t, v in rows}
         for row in current:
             if row[0] in by_time:
