@@ -78,6 +78,13 @@ def catalog_names(schemas: DataFrame, registered: DataFrame) -> tuple[DataFrame,
     return known_schemas, known_tables
 
 
+def incomplete_manifests(objects: DataFrame) -> DataFrame:
+    """Manifest objects lacking a schema name, table name or location
+    (quarantine)."""
+    missing = F.col("schema_name").isNull() | F.col("table_name").isNull() | F.col("location").isNull()
+    return objects.where(missing).select("manifest_id", "position")
+
+
 def published_tables(objects: DataFrame, known_schemas: DataFrame, known_tables: DataFrame) -> DataFrame:
     """Tables that manifests create, applied in (written_at, manifest_id,
     position) order against an existing catalog.

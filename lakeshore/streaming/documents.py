@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.plans.manifests import catalog_names, manifest_objects, published_tables
+from lakeshore.plans.manifests import (
+    catalog_names,
+    incomplete_manifests,
+    malformed_manifests,
+    manifest_objects,
+    published_tables,
+)
 from lakeshore.plans.persons import checked_documents, shred
 from lakeshore.streaming import state
 from lakeshore.streaming.sources import MANIFESTS_SCHEMA, PERSON_DOCS_SCHEMA, feed
@@ -76,9 +82,10 @@ def publish_batch(root: str, schemas: DataFrame, registered: DataFrame):
             made.select(F.lower("schema_name").alias("skey"), F.lower("table_name").alias("tkey"))
         ).distinct()
         objects = manifest_objects(batch)
-        batch.join(objects.select("manifest_id").distinct(), "manifest_id", "left_anti").write.mode("overwrite").parquet(
-            state.batch_folder(root, "quarantine", batch_id)
+        rejected = malformed_manifests(batch).select("manifest_id", F.lit(None).cast("int").alias("position")).unionByName(
+            incomplete_manifests(objects)
         )
+        rejected.write.mode("overwrite").parquet(state.batch_folder(root, "quarantine", batch_id))
         out = published_tables(objects, known_schemas, known_tables)
         out.write.mode("overwrite").parquet(state.batch_folder(root, "created", batch_id))
 
