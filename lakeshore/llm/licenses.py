@@ -72,7 +72,7 @@ def templates(spark: SparkSession) -> DataFrame:
 
 
 def find_licenses(
-    docs: DataFrame, doc: str = "doc_id", text: str = "text", share: float = 0.8, drift: int = 3
+    docs: DataFrame, doc: str = "doc_id", text: str = "text", share: float = 0.85, drift: int = 3
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``n_base`` (places of license names),
     ``first_word`` and ``last_word`` (the first and last such place), ``base_labels``,

@@ -163,7 +163,11 @@ class _Reader:
 
     def head(self) -> dict[str, str] | None:
         """The headers of the next record, with names in small letters."""
-        while (end := self.data.find(b"\r\n\r\n")) < 0:
+        while True:
+            while self.data.startswith(b"\r\n"):  # what ends the record before
+                del self.data[:2]
+            if (end := self.data.find(b"\r\n\r\n")) >= 0:
+                break
             if not self._more():
                 if self.data.strip():
                     raise EOFError("the archive ends inside a record")
