@@ -112,7 +112,8 @@ def write_archives(
     Of pages with equal payloads of at least ``LEAST_REVISITED`` bytes, the one with the
     largest id is stored as a response, the others as revisits to it. Null payloads are
     empty; rows that repeat the largest id are responses, as are rows without an id
-    whose payload no row with an id has. Other columns are not read.
+    whose payload no row with an id has. Rows that repeat both id and payload share one
+    identifier. Other columns are not read.
     """
     spark = pages.sparkSession
     pages = pages.select(
