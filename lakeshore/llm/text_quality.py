@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.words import SPACED, find_words, mix, seeds, slices, text_bytes
 
-TERMS = 2048  # counts that describe a text
+TERMS = 1024  # counts that describe a text
 DEPTH = 48  # numbers in its vector
 NEIGHBOURS = 15
 # Labelled documents to learn from, at most: they are compared with every document.
@@ -123,11 +123,11 @@ def learn(docs: DataFrame, labels: DataFrame, doc: str = "doc_id", text: str = "
     @F.arrow_udf("binary")
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            yield pa.array([row.tobytes() for part in _parts(column) for row in describe(part)], pa.binary())
+            yield pa.array([row.astype(np.float16).tobytes() for part in _parts(column) for row in describe(part)], pa.binary())
 
-    rows = texts.select("doc", "label", described("text").alias("counts")).orderBy("doc").collect()
-    counts = np.frombuffer(b"".join(r.counts for r in rows), np.float32).reshape(-1, TERMS)
-    return Neighbours.of(counts, np.array([r.label for r in rows]))
+    rows = texts.select("doc", "label", described("text").alias("counts")).orderBy("doc").toArrow()
+    counts = np.frombuffer(b"".join(map(memoryview, (c.as_buffer() for c in rows["counts"]))), np.float16)
+    return Neighbours.of(counts.reshape(-1, TERMS).astype(np.float32), rows["label"].to_numpy())
 
 
 def _parts(column: pa.Array) -> Iterator[pa.Array]:
