@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from lakeshore.functions.text import drop_bom, drop_cr, strip_ws
 
 # One field, preceded by its separating comma (a comma is prepended to the line).
-_FIELD = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
+# The possessive marks keep the matcher from remembering every sign of a long field. The
+# second form is a quoted field that never ends: it is cut at its last quote.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*|"[\s\S]*"[^,]*|[^,]*)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"'
 
 # A decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
 def _unquote(field: Column) -> Column:
-    unquoted = F.regexp_replace(F.regexp_replace(field, r'^"((?:[^"]|"")*)"', "$1"), '""', '"')
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    inner = F.when(field.rlike(_QUOTED), F.regexp_replace(field, _QUOTED, "$1")).otherwise(
+        F.regexp_replace(field, r'^"([\s\S]*)""([^"]*)$', '$1"$2')
+    )
+    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
 def split_csv(line: Column) -> Column:

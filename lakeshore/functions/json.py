@@ -19,7 +19,13 @@ NUMERIC_VARIANTS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 def parse_document(doc: Column) -> Column:
     """Variant of a document text; byte-order mark and surrounding white space
     are ignored; null when the text is not valid JSON."""
-    return F.try_parse_json(strip_ws(drop_bom(doc)))
+    text = strip_ws(drop_bom(doc))
+    # The parser stops after the first complete value. Text that follows it breaks an
+    # object or an array around it; what closes one of the two early breaks the other.
+    inside = F.try_parse_json(F.concat(F.lit('{"doc":'), text, F.lit(',"end":1}')))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    whole = has_path(inside, "$.end") & listed.isNotNull()
+    return F.when(whole, F.try_variant_get(inside, "$.doc", "variant"))
 
 
 def elements(v: Column) -> Column:
@@ -55,5 +61,11 @@ def scalar_text(v: Column) -> Column:
     )
 
 
+def whole_number(v: Column) -> Column:
+    """An integer, or a string that spells one, as int; null for anything else."""
+    text = strip_ws(scalar_text(v))
+    return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("int"))
+
+
 def text_at(v: Column, path: str) -> Column:
     return scalar_text(F.try_variant_get(v, path, "variant"))

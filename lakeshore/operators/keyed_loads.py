@@ -40,12 +40,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.operators.numbering import number_rows
-from lakeshore.session import checkpoint_dir
+from lakeshore.session import kept
 
 TABLE_KEY = ["dataset", "table_name"]
 TIME_KEY = ["dataset", "table_name", "time"]
@@ -60,7 +59,7 @@ def _load_times(loads: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame
     keyed = loads.select("load_id", "ord", "file_id", *TABLE_KEY).join(file_risk, "file_id", "left")
     keyed = keyed.withColumn("risky", F.coalesce("risky", F.lit(False)))
     # Used three times below; kept rather than re-joined each time.
-    lt = keyed.join(file_times, "file_id").persist(StorageLevel.MEMORY_AND_DISK)
+    lt = kept(keyed.join(file_times, "file_id"))
     return lt, keyed
 
 
@@ -88,7 +87,7 @@ def resolve_failures(loads: DataFrame, rows: DataFrame) -> DataFrame:
         .select("load_id", "dep_id")
         .distinct()
     )
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    edges = kept(edges)
     has_edges = edges.select("load_id").distinct().withColumn("dep", F.lit(True))
     status = (
         risky.join(has_edges, "load_id", "left")
@@ -107,11 +106,7 @@ def resolve_failures(loads: DataFrame, rows: DataFrame) -> DataFrame:
 def _settle(status: DataFrame, edges: DataFrame) -> DataFrame:
     """Decide undecided risky loads: failed when an earlier applied risky load
     shares a repeated time, applied when all such loads failed."""
-    status = status.persist(StorageLevel.MEMORY_AND_DISK)
-    if status.where(F.col("applied").isNull()).limit(1).count() == 0:
-        return status
-    checkpoint_dir(status.sparkSession)
-    status = status.checkpoint(eager=True)
+    status = kept(status)
     while status.where(F.col("applied").isNull()).limit(1).count() > 0:
         dep = status.select(F.col("load_id").alias("dep_id"), F.col("applied").alias("dep_applied"))
         verdict = (
@@ -163,7 +158,7 @@ class KeyedLoads:
     def status(self) -> DataFrame:
         """Every load with ``applied``."""
         status = self.loads.join(resolve_failures(self.loads, self.rows), "load_id")
-        return status.persist(StorageLevel.MEMORY_AND_DISK)
+        return kept(status)
 
     @cached_property
     def applied_rows(self) -> DataFrame:
@@ -186,7 +181,7 @@ class KeyedLoads:
             F.max_by("vals", "ord").alias("last_vals"),
             F.max_by("load_id", "ord").alias("last_load_id"),
             F.count(F.lit(1)).alias("loads"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
 
     @cached_property
     def lake(self) -> DataFrame:
@@ -198,8 +193,7 @@ class KeyedLoads:
         joined = self.applied_rows.join(pt, [*TIME_KEY, "ord"])
         same = F.col("last_ord") == F.col("ord")
         vals = [F.when(same, F.col(c)).otherwise(F.col(f"last_vals.{c}")).alias(c) for c in self.value_columns]
-        out = joined.select(*TIME_KEY, *vals, "line_no", "load_id", "last_load_id")
-        return out.persist(StorageLevel.MEMORY_AND_DISK)
+        return joined.select(*TIME_KEY, *vals, "line_no", "load_id", "last_load_id")
 
     @cached_property
     def tables(self) -> DataFrame:

@@ -91,19 +91,9 @@ class Lake:
         return routing.unionByName(merge)
 
 
-_BUILT: dict[tuple[int, str], Lake] = {}
-
-
 def lake_of(spark: SparkSession, folder: str) -> Lake:
-    """The lake built from ``folder``'s landing zone, built once per session.
-
-    Reports over the lake share one build: its parsed rows and load outcomes
-    stay persisted for the session.
-    """
-    key = (id(spark), folder)
-    if key not in _BUILT:
-        _BUILT[key] = Lake.read(spark, folder)
-    return _BUILT[key]
+    """The lake built from what ``folder``'s landing zone holds now."""
+    return Lake.read(spark, folder)
 
 
 def with_dates(df: DataFrame, hourly: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.json import elements, has_path, is_container, parse_document, scalar_text
+from lakeshore.functions.json import elements, has_path, is_container, parse_document, scalar_text, whole_number
 from lakeshore.sources import tables
 from lakeshore.sources.lake_store import new_run_folder
 
@@ -46,10 +46,10 @@ def persons(docs: DataFrame) -> DataFrame:
     p = ok.select("doc_id", "received_at", "source", F.posexplode("persons").alias("position", "p"))
     return p.select(
         "doc_id", "received_at", "source", F.col("position").cast("int").alias("position"), "p",
-        F.try_variant_get("p", "$.id", "int").alias("id"),
+        whole_number(F.try_variant_get("p", "$.id", "variant")).alias("id"),
         F.left(F.try_variant_get("p", "$.info.name", "string"), F.lit(NAME_WIDTH)).alias("firstName"),
         F.left(F.try_variant_get("p", "$.info.surname", "string"), F.lit(NAME_WIDTH)).alias("lastName"),
-        F.try_variant_get("p", "$.age", "int").alias("age"),
+        whole_number(F.try_variant_get("p", "$.age", "variant")).alias("age"),
         _dob(F.try_variant_get("p", "$.dob", "string")).alias("dateOfBirth"),
         F.try_variant_get("p", "$.info.skills", "array<variant>").alias("skills"),
     )
@@ -72,7 +72,7 @@ def shred(docs: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.spread(tables.load(spark, folder, "person_docs"))
+    return tables.load(spark, folder, "person_docs")
 
 
 def shred_person_docs(spark: SparkSession, folder: str) -> DataFrame:

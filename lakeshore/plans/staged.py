@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.csv import decimal_or_null, field_at, header_names, split_data_line
 from lakeshore.functions.paths import route_columns
 from lakeshore.functions.text import is_blank, strip_ws
+from lakeshore.session import kept
 from lakeshore.sources import tables
 
 # Columns every staged weather file must name in its header.
@@ -109,9 +109,9 @@ class ParsedStaging:
             .drop("header_ok")
         )
         # The parsed rows feed several joins and the failure resolution; keep
-        # them (spilling to disk when large) rather than re-splitting lines.
-        rows = parsed_rows(staging.lines, header).persist(StorageLevel.MEMORY_AND_DISK)
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
+        # them rather than re-splitting lines.
+        rows = kept(parsed_rows(staging.lines, header))
+        files = kept(files)
         good = rows.where(F.col("header_ok") & F.col("time").isNotNull()).drop("header_ok")
         quarantined = rows.where(F.col("header_ok") & F.col("time").isNull()).select(
             "file_id", "line_no", F.lit("empty_time").alias("reason")
@@ -119,13 +119,6 @@ class ParsedStaging:
         return cls(files, good, quarantined)
 
 
-_PARSED: dict[tuple[int, str], ParsedStaging] = {}
-
-
 def parsed_staging(spark: SparkSession, folder: str) -> ParsedStaging:
-    """The parsed landing zone of ``folder``, parsed once per session; every
-    job over the same folder shares its persisted rows."""
-    key = (id(spark), folder)
-    if key not in _PARSED:
-        _PARSED[key] = ParsedStaging.of(Staging.read(spark, folder))
-    return _PARSED[key]
+    """The landing zone of ``folder`` as it is now, parsed."""
+    return ParsedStaging.of(Staging.read(spark, folder))

@@ -238,16 +238,17 @@ def detect_reading_anomalies(spark: SparkSession, folder: str, threshold: float
     The pattern is each table's mean and standard deviation of ``tavg`` per
     calendar month, learned from all of its dated readings. A reading scores
     ``z = (tavg - mean) / std``; it is flagged when ``|z|`` exceeds the
-    threshold. Months with fewer than 10 readings or no spread are not scored.
+    threshold. Readings of months with fewer than 10 readings or no spread have a
+    null score and are not flagged.
     """
     rows = _dates(spark, folder).where(F.col("tavg").isNotNull()).withColumn("moy", F.month("date"))
     pattern = rows.groupBy(*TABLE_KEY, "moy").agg(
         F.avg("tavg").alias("expected"), F.stddev_samp("tavg").alias("spread"), F.count(F.lit(1)).alias("n")
     ).where((F.col("n") >= 10) & (F.col("spread") > 0))
-    scored = rows.join(pattern, [*TABLE_KEY, "moy"]).withColumn(
+    scored = rows.join(pattern, [*TABLE_KEY, "moy"], "left").withColumn(
         "z_score", (F.col("tavg") - F.col("expected")) / F.col("spread")
     )
     return scored.select(
         *TABLE_KEY, "time", "date", "tavg", "expected", "spread", "z_score",
-        (F.abs("z_score") > threshold).alias("anomaly"),
+        F.coalesce(F.abs("z_score") > threshold, F.lit(False)).alias("anomaly"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -28,6 +28,8 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -51,6 +53,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, for one job that reads it several times, and keep it in
+    the shared checkpoint folder until nothing refers to it any more."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_root(spark: SparkSession) -> str:
     """Folder under which jobs write lake tables, manifests and stream state.
 

@@ -8,7 +8,9 @@ run keeps a consistent view). Each table is then registered as
 
 from __future__ import annotations
 
+import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +46,9 @@ def write_tables(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def table_folder(folder: str, dataset: str, table: str) -> str:
-    from urllib.parse import quote
-
-    def esc(v: str) -> str:
-        return quote(v, safe=" ")
+    """Where a partitioned write puts a table; it escapes signs that paths reserve."""
+    def esc(value: str) -> str:
+        return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda sign: f"%{ord(sign[0]):02X}", value)
 
     return f"{folder}/dataset={esc(dataset)}/table_name={esc(table)}"
 
@@ -56,22 +57,36 @@ def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def catalog_name(name: str) -> str:
+    """A name that the catalog accepts (letters, digits and ``_``). Any other sign is
+    written as ``_u<code>_``; ``_`` is too where it would look like that, so that no two
+    names clash."""
+    return re.sub(r"[^a-z0-9_]|_(?=u)", lambda sign: f"_u{ord(sign[0]):x}_", name.lower())
+
+
 def register_tables(spark: SparkSession, tables: DataFrame, folder: str) -> None:
-    """Register ``dataset.table`` over each table's folder in ``folder``.
+    """Point ``dataset.table`` at each table's folder in ``folder``, whether the name is
+    new or held an earlier load.
 
     Only the table list (one small row per table) reaches the driver; catalog
-    changes are driver-side operations by nature. Namespaces and tables are
-    created only when absent.
+    changes are driver-side operations by nature, made several at a time.
     """
     names = tables.select("dataset", "table_name").distinct().collect()
-    for ds in sorted({r.dataset for r in names}):
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(ds)}")
-    for r in names:
-        location = table_folder(folder, r.dataset, r.table_name).replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {quote_ident(r.dataset)}.{quote_ident(r.table_name)} "
-            f"({LAKE_DDL}) USING parquet LOCATION '{location}'"
-        )
+    for dataset in sorted({r.dataset for r in names}):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(catalog_name(dataset))}")
+
+    def point(row) -> None:
+        name = f"{quote_ident(catalog_name(row.dataset))}.{quote_ident(catalog_name(row.table_name))}"
+        location = table_folder(folder, row.dataset, row.table_name).replace("\\", "\\\\").replace("'", "\\'")
+        known = spark.catalog.tableExists(name)
+        if known:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"CREATE TABLE {name} ({LAKE_DDL}) USING parquet LOCATION '{location}'")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(point, names))
 
 
 def write_manifests(manifests: DataFrame, folder: str) -> None:

@@ -74,8 +74,6 @@ def apply_batch(lines: DataFrame, root: str):
         kl.lake.select("time", *VALUES, *TABLE_KEY).write.mode("overwrite").partitionBy(*TABLE_KEY).parquet(
             state.batch_folder(root, "lake", batch_id)
         )
-        parsed.rows.unpersist()
-        parsed.files.unpersist()
 
     return run
 
