@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.json import elements, is_object, parse_document, text_at
 from lakeshore.sources import tables
+from lakeshore.sources.lake_store import write_aside
 
 MANIFEST_FIELDS = ["schema_name", "table_name", "location", "query"]
 # The location inside DDL text: the first word LOCATION, optional spaces, an
@@ -50,8 +51,11 @@ def malformed_manifests(docs: DataFrame) -> DataFrame:
 
 
 def shred_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest objects as typed columns by JSON path."""
-    return manifest_objects(_manifests(spark, folder)).drop("written_at")
+    """Manifest objects as typed columns by JSON path; malformed documents are written
+    to the quarantine."""
+    docs = _manifests(spark, folder)
+    write_aside(malformed_manifests(docs), "quarantine/manifests")
+    return manifest_objects(docs).drop("written_at")
 
 
 def ddl_location(query):
@@ -113,8 +117,12 @@ def published_tables(objects: DataFrame, known_schemas: DataFrame, known_tables:
 
 def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Tables registered from manifest documents, each schema and table
-    created only if absent, over the manifest's location."""
-    objects = manifest_objects(_manifests(spark, folder))
+    created only if absent, over the manifest's location. Malformed documents and
+    incomplete manifests are written to the quarantine."""
+    docs = _manifests(spark, folder)
+    objects = manifest_objects(docs)
+    write_aside(malformed_manifests(docs), "quarantine/manifests")
+    write_aside(incomplete_manifests(objects), "quarantine/incomplete-manifests")
     known_schemas, known_tables = catalog_names(
         tables.load(spark, folder, "catalog_schemas"), tables.load(spark, folder, "catalog_tables")
     )

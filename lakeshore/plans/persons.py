@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.json import elements, has_path, is_container, parse_document, scalar_text, whole_number
 from lakeshore.sources import tables
-from lakeshore.sources.lake_store import new_run_folder
+from lakeshore.sources.lake_store import new_run_folder, write_aside
 
 NAME_WIDTH = 50
 SKILL_WIDTH = 8
@@ -76,8 +76,11 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shred_person_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed person-skill rows of every document that passes the checks."""
-    return shred(_docs(spark, folder))
+    """Typed person-skill rows of every document that passes the checks; the others are
+    written to the quarantine with the reason."""
+    docs = _docs(spark, folder)
+    write_aside(checked_documents(docs).where(F.col("reason").isNotNull()).drop("persons"), "quarantine/persons")
+    return shred(docs)
 
 
 def check_strict_person_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{kind}/run-{uuid.uuid4().hex}"
 
 
+def write_aside(rows: DataFrame, kind: str) -> None:
+    """Write what a job sets aside (quarantined rows, reports) to a folder of its own."""
+    rows.write.mode("errorifexists").parquet(new_run_folder(rows.sparkSession, kind))
+
+
 def write_tables(rows: DataFrame, folder: str) -> DataFrame:
     """Write lake rows partitioned by (dataset, table_name) and read them back.
 
