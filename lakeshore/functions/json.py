@@ -16,10 +16,14 @@ from lakeshore.functions.text import drop_bom, strip_ws
 NUMERIC_VARIANTS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def document_text(doc: Column) -> Column:
+    return strip_ws(drop_bom(doc))
+
+
 def parse_document(doc: Column) -> Column:
     """Variant of a document text; byte-order mark and surrounding white space
     are ignored; null when the text is not valid JSON."""
-    text = strip_ws(drop_bom(doc))
+    text = document_text(doc)
     # The parser stops after the first complete value. Text that follows it breaks an
     # object or an array around it; what closes one of the two early breaks the other.
     inside = F.try_parse_json(F.concat(F.lit('{"doc":'), text, F.lit(',"end":1}')))
@@ -38,6 +42,16 @@ def elements(v: Column) -> Column:
     )
 
 
+# What precedes a number in valid JSON (other signs and whole strings), and the number.
+_NUMBER = r"""(?s)\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)(-?\d[\d.eE+-]*+)"""
+
+
+def spelt_document(doc: Column) -> Column:
+    """The document with its numbers as strings. A variant keeps only a number's value;
+    these have its spelling, such as ``1.50``."""
+    return parse_document(F.regexp_replace(document_text(doc), _NUMBER, '$1"$2"'))
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -67,5 +81,9 @@ def whole_number(v: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("int"))
 
 
-def text_at(v: Column, path: str) -> Column:
-    return scalar_text(F.try_variant_get(v, path, "variant"))
+def field_text(v: Column, spelt: Column, name: str) -> Column:
+    """Text of an object's scalar field. ``spelt`` is the same object of
+    :func:`spelt_document`, from which numbers are taken."""
+    field = F.try_variant_get(v, f"$.{name}", "variant")
+    number = F.schema_of_variant(field).rlike(NUMERIC_VARIANTS)
+    return F.when(number, F.try_variant_get(spelt, f"$.{name}", "string")).otherwise(scalar_text(field))

@@ -19,10 +19,10 @@ state follows from two observations:
 2. Only loads that repeat a time can fail. A load without repeated times
    ("safe") always applies. A repeating ("risky") load fails exactly when an
    earlier applied load holds one of its repeated times. Safe loads settle most
-   risky ones in one join; the few left form a small dependency graph among
-   risky loads, resolved by joins repeated until no load is undecided. Each
-   round decides at least the earliest undecided load of every table, and the
-   graph only links loads that share a repeated time, so rounds are few.
+   risky ones in one join; the few left are settled in rounds, each of which looks
+   at the earliest applied and the earliest undecided load of every repeated time.
+   A round decides at least the earliest undecided load of every table, and only
+   loads that share a repeated time wait for each other, so rounds are few.
 
 Inputs
 ------
@@ -77,56 +77,36 @@ def resolve_failures(loads: DataFrame, rows: DataFrame) -> DataFrame:
     )
     risky = keyed.where("risky").select("load_id").join(failed_by_safe, "load_id", "left")
 
-    earlier = lt.where("risky").select(
-        F.col("load_id").alias("dep_id"), F.col("ord").alias("dep_ord"), *TIME_KEY
+    # Only times that an undecided load repeats still matter.
+    rep = rep.join(failed_by_safe, "load_id", "left_anti")
+    held = kept(lt.where("risky").select("load_id", "ord", *TIME_KEY).join(rep, TIME_KEY, "left_semi"))
+    undecided = rep.select("load_id").distinct().withColumn("open", F.lit(True))
+    status = risky.join(undecided, "load_id", "left").select(
+        "load_id",
+        F.when(F.col("failed"), F.lit(False)).when(F.col("open").isNull(), F.lit(True)).alias("applied"),
     )
-    edges = (
-        rep.join(failed_by_safe, "load_id", "left_anti")
-        .join(earlier, TIME_KEY)
-        .where(F.col("dep_ord") < F.col("ord"))
-        .select("load_id", "dep_id")
-        .distinct()
-    )
-    edges = kept(edges)
-    has_edges = edges.select("load_id").distinct().withColumn("dep", F.lit(True))
-    status = (
-        risky.join(has_edges, "load_id", "left")
-        .select(
-            "load_id",
-            F.when(F.col("failed"), F.lit(False))
-            .when(F.col("dep").isNull(), F.lit(True))
-            .otherwise(F.lit(None).cast("boolean")).alias("applied"),
-        )
-    )
-    status = _settle(status, edges)
+    status = _settle(status, rep, held)
     safe = keyed.where(~F.col("risky")).select("load_id", F.lit(True).alias("applied"))
     return safe.unionByName(status)
 
 
-def _settle(status: DataFrame, edges: DataFrame) -> DataFrame:
-    """Decide undecided risky loads: failed when an earlier applied risky load
-    shares a repeated time, applied when all such loads failed."""
-    status = kept(status)
-    while status.where(F.col("applied").isNull()).limit(1).count() > 0:
-        dep = status.select(F.col("load_id").alias("dep_id"), F.col("applied").alias("dep_applied"))
-        verdict = (
-            edges.join(dep, "dep_id")
-            .groupBy("load_id")
-            .agg(
-                F.sum(F.when(F.col("dep_applied"), 1).otherwise(0)).alias("n_applied"),
-                F.sum(F.when(F.col("dep_applied").isNull(), 1).otherwise(0)).alias("n_open"),
-            )
-            .select(
-                "load_id",
-                F.when(F.col("n_applied") > 0, F.lit(False))
-                .when(F.col("n_open") == 0, F.lit(True))
-                .alias("verdict"),
-            )
+def _settle(status: DataFrame, rep: DataFrame, held: DataFrame) -> DataFrame:
+    """Decide undecided risky loads. ``rep`` has the times that they repeat, ``held`` all
+    risky loads holding these times. A load fails when the earliest applied load of such
+    a time comes before it, and applies when no earlier load of its times is undecided."""
+    status, rep = kept(status), kept(rep)
+    while not status.where(F.col("applied").isNull()).isEmpty():
+        earliest = held.join(status, "load_id").groupBy(*TIME_KEY).agg(
+            F.min(F.when(F.col("applied"), F.col("ord"))).alias("first_applied"),
+            F.min(F.when(F.col("applied").isNull(), F.col("ord"))).alias("first_open"),
+        )
+        verdict = rep.join(earliest, TIME_KEY).groupBy("load_id").agg(
+            F.max(F.coalesce(F.col("first_applied") < F.col("ord"), F.lit(False))).alias("fails"),
+            F.max(F.coalesce(F.col("first_open") < F.col("ord"), F.lit(False))).alias("waits"),
         )
-        status = (
-            status.join(verdict, "load_id", "left")
-            .select("load_id", F.coalesce("applied", "verdict").alias("applied"))
-            .checkpoint(eager=True)
+        decided = F.when(F.col("fails"), F.lit(False)).when(~F.col("waits"), F.lit(True))
+        status = kept(
+            status.join(verdict, "load_id", "left").select("load_id", F.coalesce("applied", decided).alias("applied"))
         )
     return status
 

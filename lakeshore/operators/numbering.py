@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.session import checkpoint_dir
+from lakeshore.session import checkpoint_dir, kept
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -42,6 +42,21 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rn", partitions
     return out.drop("_id", "_part", "_local", "_offset", *[f"_k{i}" for i in range(len(order))])
 
 
+def greatest_before(df: DataFrame, value: str, order: list[str], name: str) -> DataFrame:
+    """``df`` with ``name`` = the greatest ``value`` among the rows before each row in
+    ``order`` (a total order); null when there is none. Like numbering, each partition
+    works on its own rows and gets the maximum of the partitions before it."""
+    n = df.sparkSession.sparkContext.defaultParallelism
+    tagged = kept(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    tops = tagged.groupBy("_part").agg(F.max(value).alias("_top"))
+    # One row per partition.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select("_part", F.max("_top").over(earlier).alias("_top"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = tagged.withColumn(name, F.max(value).over(inside)).join(F.broadcast(tops), "_part")
+    return out.withColumn(name, F.greatest(name, "_top")).drop("_part", "_top")
+
+
 def nth_row(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The k-th row (from 1) in ``order``, or no row past the end. Each
     partition keeps only its first k rows before they are merged."""

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.json import elements, is_object, parse_document, text_at
+from lakeshore.functions.json import elements, field_text, is_object, parse_document, spelt_document
+from lakeshore.session import kept
 from lakeshore.sources import tables
-from lakeshore.sources.lake_store import write_aside
+from lakeshore.sources.lake_store import create_served, write_aside
 
 MANIFEST_FIELDS = ["schema_name", "table_name", "location", "query"]
 # The location inside DDL text: the first word LOCATION, optional spaces, an
@@ -36,11 +37,12 @@ def manifest_objects(docs: DataFrame) -> DataFrame:
     """One row per manifest object with its position and its fields as text
     (a number gives its JSON text; null, objects and arrays give null)."""
     d = docs.withColumn("items", elements(parse_document(F.col("doc")))).where(F.col("items").isNotNull())
-    items = d.select("manifest_id", "written_at", F.posexplode("items").alias("position", "o"))
-    items = items.where(is_object(F.col("o")))
+    d = d.withColumn("spelt", elements(spelt_document(F.col("doc"))))
+    items = d.select("manifest_id", "written_at", "spelt", F.posexplode("items").alias("position", "o"))
+    items = items.where(is_object(F.col("o"))).withColumn("spelt", F.get("spelt", F.col("position")))
     return items.select(
         "manifest_id", "written_at", F.col("position").cast("int").alias("position"),
-        *[text_at(F.col("o"), f"$.{k}").alias(k) for k in MANIFEST_FIELDS],
+        *[field_text(F.col("o"), F.col("spelt"), k).alias(k) for k in MANIFEST_FIELDS],
     )
 
 
@@ -117,8 +119,11 @@ def published_tables(objects: DataFrame, known_schemas: DataFrame, known_tables:
 
 def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Tables registered from manifest documents, each schema and table
-    created only if absent, over the manifest's location. Malformed documents and
-    incomplete manifests are written to the quarantine."""
+    created only if absent, over the manifest's location.
+
+    The schemas and tables are created in the session's catalog, too, under names and in
+    a folder of their own, apart from the loaded lake. Malformed documents and incomplete
+    manifests are written to the quarantine."""
     docs = _manifests(spark, folder)
     objects = manifest_objects(docs)
     write_aside(malformed_manifests(docs), "quarantine/manifests")
@@ -126,7 +131,9 @@ def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
     known_schemas, known_tables = catalog_names(
         tables.load(spark, folder, "catalog_schemas"), tables.load(spark, folder, "catalog_tables")
     )
-    return published_tables(objects, known_schemas, known_tables)
+    created = kept(published_tables(objects, known_schemas, known_tables))
+    create_served(spark, created)
+    return created
 
 
 # Reference SQL (DuckDB, tables as views under their names), used to test the

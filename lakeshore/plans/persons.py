@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.json import elements, has_path, is_container, parse_document, scalar_text, whole_number
-from lakeshore.sources import tables
-from lakeshore.sources.lake_store import new_run_folder, write_aside
+from lakeshore.operators.merge import latest_per_key
+from lakeshore.session import kept
+from lakeshore.sources import batches, tables
+from lakeshore.sources.lake_store import lasting_folder, write_aside
 
 NAME_WIDTH = 50
 SKILL_WIDTH = 8
@@ -128,24 +130,35 @@ def skill_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Which of two records of one person is later.
+ARRIVAL = ["received_at", "doc_id", "position"]
+RECORD = ["id", "doc_id", "firstName", "lastName", "age", "dateOfBirth", "skills"]
+
+
 def current_persons(docs: DataFrame) -> DataFrame:
-    """One record per person id: the latest person (document arrival, then
-    document id, then position) replaces the whole record."""
+    """One record per person id: the latest person (document arrival, then document id,
+    then position) replaces the whole record."""
     p = persons(docs).where(F.col("id").isNotNull())
     skills = F.array_sort(F.array_distinct(F.filter(F.transform("skills", _skill_text), lambda s: s.isNotNull())))
     p = p.withColumn("skills", F.coalesce(skills, F.array().cast("array<string>")))
-    record = F.struct("doc_id", "firstName", "lastName", "age", "dateOfBirth", "skills")
-    latest = F.max_by(record, F.struct("received_at", "doc_id", "position"))
-    return p.groupBy("id").agg(latest.alias("r")).select(
-        "id", "r.doc_id", "r.firstName", "r.lastName", "r.age", "r.dateOfBirth", "r.skills"
-    )
+    return latest_per_key(p.select(*RECORD, "received_at", "position"), ["id"], ARRIVAL)
 
 
 def upsert_person_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The current person table, written by upsert on id."""
-    out = current_persons(_docs(spark, folder))
-    out.write.mode("errorifexists").parquet(new_run_folder(spark, "persons"))
-    return out
+    """The current record of every person in the documents, upserted into the landing
+    zone's person table: a record there gives way to a later one only.
+
+    Each run writes the table anew, as its next version."""
+    current = kept(current_persons(_docs(spark, folder)))
+    root = lasting_folder(spark, "persons", folder)
+    done = batches.committed_batches(spark, root, "table")
+    merged = current
+    if done:
+        stored = spark.read.schema(current.schema).parquet(batches.batch_folder(root, "table", done[-1]))
+        merged = latest_per_key(stored.unionByName(current), ["id"], ARRIVAL)
+    version = done[-1] + 1 if done else 0
+    merged.write.mode("errorifexists").parquet(batches.batch_folder(root, "table", version))
+    return current.select(*RECORD)
 
 
 def approx_distinct_persons_per_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Small helpers for stream state kept on shared storage.
+"""Numbered outputs on shared storage, each complete or absent.
 
-Every micro-batch writes its results into a folder named after its batch id
-and marks it done with Spark's ``_SUCCESS`` file. A batch replayed after a
-failure finds its marker and does nothing, so sinks are exactly-once even
-though ``foreachBatch`` itself is at-least-once.
+A batch writes its results into a folder named after its number and is marked done by
+Spark's ``_SUCCESS`` file. A stream's batch that is replayed after a failure finds its
+marker and does nothing, so sinks are exactly-once even though ``foreachBatch`` itself
+is at-least-once.
 """
 
 from __future__ import annotations

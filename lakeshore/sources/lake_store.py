@@ -8,6 +8,7 @@ run keeps a consistent view). Each table is then registered as
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -94,9 +95,37 @@ def register_tables(spark: SparkSession, tables: DataFrame, folder: str) -> None
         list(pool.map(point, names))
 
 
-def write_manifests(manifests: DataFrame, folder: str) -> None:
-    """Write manifest documents (``dataset``, ``manifest``) as JSON text,
-    one folder per dataset (the schema folder)."""
-    manifests.select("dataset", F.col("manifest").alias("value")).write.mode("errorifexists").partitionBy(
-        "dataset"
-    ).text(folder)
+def served_name(schema: str, table: str) -> str:
+    """The catalog name of a table that was published from a manifest."""
+    return f"{quote_ident('served_' + catalog_name(schema))}.{quote_ident(catalog_name(table))}"
+
+
+def create_served(spark: SparkSession, published: DataFrame) -> None:
+    """Create the schemas and tables that are missing in the catalog for ``published``
+    (``schema_name``, ``table_name``, ``location``; one small row per table). Locations
+    are taken as paths within the work folder."""
+    rows = published.select("schema_name", "table_name", "location").collect()
+    for schema in sorted({catalog_name(r.schema_name) for r in rows}):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident('served_' + schema)}")
+    root = f"{work_root(spark).rstrip('/')}/served"
+
+    def create(row) -> None:
+        location = f"{root}/{re.sub('[^A-Za-z0-9_/-]|//+|^/', lambda s: f'%{ord(s[0][0]):02X}', row.location.strip('/'))}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {served_name(row.schema_name, row.table_name)} ({LAKE_DDL}) USING parquet LOCATION '{location}'")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(create, rows))
+
+
+def lasting_folder(spark: SparkSession, kind: str, landing: str) -> str:
+    """The folder of a table that outlives single runs: one for each landing zone."""
+    return f"{work_root(spark).rstrip('/')}/{kind}/of-{hashlib.sha1(landing.rstrip('/').encode()).hexdigest()}"
+
+
+def write_manifests(manifests: DataFrame, folder: str, *more: str) -> None:
+    """Write each manifest as a JSON file of its own, under the folder of its schema and
+    table. ``more`` names columns that tell several manifests of one table apart."""
+    keys = {"schema": F.col("schema_name"), "table": F.col("table_name")}
+    manifests.withColumns(keys).repartition(*keys, *more).write.mode("errorifexists").option(
+        "ignoreNullFields", "false"
+    ).partitionBy(*keys, *more).json(folder)

@@ -14,12 +14,13 @@ the sum of the partial counts, so it does not depend on batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.functions.paths import dataset_of
-from lakeshore.streaming import state
+from lakeshore.operators.numbering import greatest_before
+from lakeshore.sources import batches
 from lakeshore.streaming.sources import LISTING_SCHEMA, feed
 
 DELAY = "INTERVAL 1 HOUR"
@@ -27,28 +28,22 @@ DELAY = "INTERVAL 1 HOUR"
 
 def _state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(max staged_at so far as a one-row frame, seen file ids)."""
-    done = state.committed_batches(spark, root, "counts")
+    done = batches.committed_batches(spark, root, "counts")
     if not done:
         return (
             spark.createDataFrame([(None,)], "max_staged timestamp_ntz"),
             spark.createDataFrame([], "file_id bigint"),
         )
-    seen = spark.read.parquet(*[state.batch_folder(root, "seen", b) for b in done])
-    top = spark.read.parquet(state.batch_folder(root, "high", done[-1]))
+    seen = spark.read.parquet(*[batches.batch_folder(root, "seen", b) for b in done])
+    top = spark.read.parquet(batches.batch_folder(root, "high", done[-1]))
     return top, seen
 
 
 def split_arrivals(batch: DataFrame, prior_max: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(partial counts, late files, new running maximum) of one batch.
-
-    The batch is bounded by the trigger, so its arrival-ordered running
-    maximum is one window over the batch.
-    """
-    w = Window.orderBy("listed_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    """(partial counts, late files, new running maximum) of one batch."""
     carried = prior_max.select(F.max("max_staged")).scalar()
-    files = batch.withColumn("max_staged", carried)
-    before = F.greatest(F.max("staged_at").over(w), F.col("max_staged"))
-    files = files.withColumn("watermark", before - F.expr(DELAY))
+    files = greatest_before(batch, "staged_at", ["listed_at", "file_id"], "before").withColumn("max_staged", carried)
+    files = files.withColumn("watermark", F.greatest("before", "max_staged") - F.expr(DELAY))
     late = F.col("watermark").isNotNull() & (F.col("staged_at") < F.col("watermark"))
     files = files.withColumn("late", late)
     counted = files.where(~F.col("late"))
@@ -67,15 +62,15 @@ def split_arrivals(batch: DataFrame, prior_max: DataFrame, lines: DataFrame) ->
 def apply_batch(lines: DataFrame, root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if state.is_committed(spark, root, "counts", batch_id):
+        if batches.is_committed(spark, root, "counts", batch_id):
             return
         top, seen = _state(spark, root)
         new = batch.dropDuplicates(["file_id"]).join(seen, "file_id", "left_anti")
         counts, late, high = split_arrivals(new, top, lines)
-        new.select("file_id").write.mode("overwrite").parquet(state.batch_folder(root, "seen", batch_id))
-        high.write.mode("overwrite").parquet(state.batch_folder(root, "high", batch_id))
-        late.write.mode("overwrite").parquet(state.batch_folder(root, "late", batch_id))
-        counts.write.mode("overwrite").parquet(state.batch_folder(root, "counts", batch_id))
+        new.select("file_id").write.mode("overwrite").parquet(batches.batch_folder(root, "seen", batch_id))
+        high.write.mode("overwrite").parquet(batches.batch_folder(root, "high", batch_id))
+        late.write.mode("overwrite").parquet(batches.batch_folder(root, "late", batch_id))
+        counts.write.mode("overwrite").parquet(batches.batch_folder(root, "counts", batch_id))
 
     return run
 
@@ -94,8 +89,8 @@ def start_arrivals_stream(
 
 def windowed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files and lines per dataset and hour window over all committed batches."""
-    done = state.committed_batches(spark, root, "counts")
-    parts = spark.read.parquet(*[state.batch_folder(root, "counts", b) for b in done])
+    done = batches.committed_batches(spark, root, "counts")
+    parts = spark.read.parquet(*[batches.batch_folder(root, "counts", b) for b in done])
     return parts.groupBy("dataset", "window_start").agg(
         F.sum("files").cast("bigint").alias("files"), F.sum("lines").cast("bigint").alias("lines")
     )
@@ -103,5 +98,5 @@ def windowed_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def late_files(spark: SparkSession, root: str) -> DataFrame:
     """The side output: files that arrived behind the watermark."""
-    done = state.committed_batches(spark, root, "counts")
-    return spark.read.parquet(*[state.batch_folder(root, "late", b) for b in done])
+    done = batches.committed_batches(spark, root, "counts")
+    return spark.read.parquet(*[batches.batch_folder(root, "late", b) for b in done])

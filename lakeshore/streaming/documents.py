@@ -21,7 +21,7 @@ from lakeshore.plans.manifests import (
     published_tables,
 )
 from lakeshore.plans.persons import checked_documents, shred
-from lakeshore.streaming import state
+from lakeshore.sources import batches
 from lakeshore.streaming.sources import MANIFESTS_SCHEMA, PERSON_DOCS_SCHEMA, feed
 
 
@@ -32,11 +32,11 @@ def _run_stream(df: DataFrame, fn, checkpoint: str) -> StreamingQuery:
 def shred_batch(root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if state.is_committed(spark, root, "rows", batch_id):
+        if batches.is_committed(spark, root, "rows", batch_id):
             return
         bad = checked_documents(batch).where(F.col("reason").isNotNull()).select("doc_id", "reason", "doc")
-        bad.write.mode("overwrite").parquet(state.batch_folder(root, "quarantine", batch_id))
-        shred(batch).write.mode("overwrite").parquet(state.batch_folder(root, "rows", batch_id))
+        bad.write.mode("overwrite").parquet(batches.batch_folder(root, "quarantine", batch_id))
+        shred(batch).write.mode("overwrite").parquet(batches.batch_folder(root, "rows", batch_id))
 
     return run
 
@@ -46,10 +46,10 @@ def start_person_stream(spark: SparkSession, docs_dir: str, root: str, checkpoin
 
 
 def _read_committed(spark: SparkSession, root: str, name: str, marker: str, schema: str) -> DataFrame:
-    done = state.committed_batches(spark, root, marker)
+    done = batches.committed_batches(spark, root, marker)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[state.batch_folder(root, name, b) for b in done])
+    return spark.read.schema(schema).parquet(*[batches.batch_folder(root, name, b) for b in done])
 
 
 PERSON_ROWS_SCHEMA = (
@@ -73,7 +73,7 @@ PUBLISHED_SCHEMA = (
 def publish_batch(root: str, schemas: DataFrame, registered: DataFrame):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if state.is_committed(spark, root, "created", batch_id):
+        if batches.is_committed(spark, root, "created", batch_id):
             return
         known_schemas, known_tables = catalog_names(schemas, registered)
         made = _read_committed(spark, root, "created", "created", PUBLISHED_SCHEMA)
@@ -85,9 +85,9 @@ def publish_batch(root: str, schemas: DataFrame, registered: DataFrame):
         rejected = malformed_manifests(batch).select("manifest_id", F.lit(None).cast("int").alias("position")).unionByName(
             incomplete_manifests(objects)
         )
-        rejected.write.mode("overwrite").parquet(state.batch_folder(root, "quarantine", batch_id))
+        rejected.write.mode("overwrite").parquet(batches.batch_folder(root, "quarantine", batch_id))
         out = published_tables(objects, known_schemas, known_tables)
-        out.write.mode("overwrite").parquet(state.batch_folder(root, "created", batch_id))
+        out.write.mode("overwrite").parquet(batches.batch_folder(root, "created", batch_id))
 
     return run
 

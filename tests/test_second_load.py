@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.csv import split_csv
 from lakeshore.functions.json import parse_document, whole_number
+from lakeshore.plans import manifests
 from lakeshore.plans.ingest import ingest_staged_csv
 from lakeshore.sources.lake_store import catalog_name
 
@@ -60,3 +61,15 @@ def test_whole_numbers(spark):
     items = F.expr("try_variant_get(v, '$', 'array<variant>')")
     found = rows.select(parse_document(F.col("doc")).alias("v")).select(F.transform(items, whole_number)).first()[0]
     assert found == [25, 26, None, None, None, None, None, None]
+
+
+def test_numbers_keep_their_spelling(spark):
+    docs = [
+        (1, '[{"schema_name": 1.50, "table_name": "7 \\" 8", "location": -1e3, "query": {"a": 1}}, 3, {"schema_name": true}]'),
+        (2, '﻿ {"schema_name": "' + '\\" 5' * 50_000 + '", "location": 2.0}'),
+    ]
+    rows = spark.createDataFrame(docs, "manifest_id bigint, doc string").withColumn("written_at", F.lit(None).cast("timestamp_ntz"))
+    found = {(r.manifest_id, r.position): r[3:] for r in manifests.manifest_objects(rows).collect()}
+    assert found == {
+        (1, 0): ("1.50", '7 " 8', "-1e3", None), (1, 2): (None, None, None, None), (2, 0): ('" 5' * 50_000, None, "2.0", None),
+    }
