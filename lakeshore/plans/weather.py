@@ -232,6 +232,17 @@ def impute_missing_tavg(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def station_climate_normals(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean and sample standard deviation of the temperatures of each table and
+    calendar month, all years together."""
+    normals = [
+        stat(c).alias(f"{c}_{name}")
+        for c in ("tavg", "tmin", "tmax")
+        for name, stat in (("count", F.count), ("mean", F.avg), ("sd", F.stddev_samp))
+    ]
+    return _dates(spark, folder).groupBy(*TABLE_KEY, F.month("date").alias("month")).agg(*normals)
+
+
 def detect_reading_anomalies(spark: SparkSession, folder: str, threshold: float = 3.5) -> DataFrame:
     """Readings far from their station's seasonal pattern.
 
