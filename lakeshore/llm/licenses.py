@@ -4,8 +4,10 @@ Every pair of neighbouring words of every document is joined with the word pairs
 known notices. A pair at word ``i`` of a document and word ``j`` of a notice votes for
 the diagonal ``i - j``, where the notice would start. A notice that stands unaltered
 gets all its votes on one diagonal; an inserted or missing word moves the rest to a
-neighbouring one, so neighbouring diagonals are merged before the share of the notice
-that was found is held against a threshold.
+neighbouring one, so neighbouring diagonals are merged. Words that recur in a text vote
+again and again; so of merged diagonals only those pairs count that follow each other in
+the text as they do in the notice, each once. Their share of the notice is held against
+a threshold.
 """
 
 from __future__ import annotations
@@ -71,6 +73,44 @@ def templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "gram bigint, at int, template int, label string, phrase boolean, pairs int")
 
 
+def longest_runs(spans: pa.Array, drift: int) -> pa.Array:
+    """For each list of votes (``diagonal`` and place in the notice, ``at``), how many follow
+    each other both in the text and in the notice, with at most ``drift`` between the
+    diagonals of one and the next; null for null."""
+    sizes = spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    flat = spans.flatten()
+    if not len(flat):
+        return pa.nulls(len(spans), pa.int64())
+    diagonal, at = (flat.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("diagonal", "at"))
+    full = np.flatnonzero(sizes)
+    starts = np.cumsum(sizes[full]) - sizes[full]
+    low, high = np.minimum.reduceat(diagonal, starts), np.maximum.reduceat(diagonal, starts)
+    # All diagonals of all spans side by side, too far apart to reach from span to span.
+    room = high - low + 1 + drift
+    first = drift + np.cumsum(room) - room
+    slot = diagonal + np.repeat(first - low, sizes[full])
+    # The longest run that ends on each diagonal, up to the last few places in the notice.
+    longest = [np.zeros(int(room.sum()) + drift, np.int32)] * (drift + 1)
+    order = np.argsort(at, kind="stable")
+    for here in np.split(slot[order], np.searchsorted(at[order], np.arange(1, at.max() + 1))):
+        now = longest[-1].copy()
+        # A run that comes from a later diagonal must have ended earlier in the notice.
+        now[here] = 1 + np.max([longest[-1 - max(by, 0)][here + by] for by in range(-drift, drift + 1)], axis=0)
+        longest = [*longest[1:], now]
+    found = np.zeros(len(spans), np.int64)
+    found[full] = np.maximum.reduceat(longest[-1], first)
+    return pa.array(found, mask=sizes == 0)
+
+
+def _in_order(spans: Column, drift: int) -> Column:
+    @F.arrow_udf("bigint")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in batches:
+            yield longest_runs(part, drift)
+
+    return counted(spans)
+
+
 def find_licenses(
     docs: DataFrame, doc: str = "doc_id", text: str = "text", share: float = 0.85, drift: int = 3
 ) -> DataFrame:
@@ -89,15 +129,23 @@ def find_licenses(
     votes = (
         pairs.join(F.broadcast(templates(docs.sparkSession)), "gram", "left")
         .where("template is not null or words is not null")
-        .groupBy("row", "template", "label", "phrase", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.max("doc").alias("doc"), F.max("words").alias("words"))
+        .withColumn("diagonal", F.col("place") - F.col("at"))
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > drift
-    near = Window.partitionBy("row", "template", "span")
-    spans = votes.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("span", F.sum("apart").over(along))
-    found = F.when(F.col("phrase"), F.col("votes")).otherwise(F.sum("votes").over(near)) / F.col("pairs")
-    spans = spans.withColumn("found", F.when(found.isNotNull(), F.least(found, F.lit(1.0))))
+    # Names must stand unaltered: their diagonals are never merged.
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("phrase"), 0).otherwise(drift)
+    spans = (
+        votes.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        .withColumn("span", F.sum("apart").over(along))
+        .groupBy("row", "template", "label", "phrase", "pairs", "span")
+        .agg(
+            F.count("at").alias("votes"), F.min("diagonal").alias("diagonal"), F.max("diagonal").alias("last"),
+            F.collect_list(F.when(F.col("at").isNotNull(), F.struct("diagonal", "at"))).alias("places"),
+            F.max("doc").alias("doc"), F.max("words").alias("words"),
+        )
+    )
+    merged = F.when(F.col("last") > F.col("diagonal"), F.col("places"))
+    spans = spans.withColumn("found", F.coalesce(_in_order(merged, drift), "votes") / F.col("pairs"))
     base = F.col("phrase") & (F.col("votes") == F.col("pairs"))
 
     def listed(which: Column) -> Column:
