@@ -14,6 +14,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -37,8 +39,6 @@ _TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([
 _JOIN = re.compile(r"[ \t]*\+")
 # Signs before an operator in which its target is looked for; a longer one is no name.
 _REACH = 160
-# Longer values are data, not secrets.
-_LONGEST = 4096
 
 # Parts of names that hold secrets, and how surely.
 SENSITIVE = {
@@ -54,18 +54,66 @@ def name_score(name: str) -> float:
     return max((score for part, score in SENSITIVE.items() if part in plain), default=0.0)
 
 
-def literal_score(value: str) -> float:
-    """How random a value looks, from 0 to 1: its entropy, less if all signs are alike."""
-    if len(value) < 8 or " " in value or _PLACEHOLDER.search(value):
-        return 0.0
-    bits = -sum(n * math.log2(n / len(value)) for n in Counter(value).values())
-    kinds = sum(bool(re.search(p, value)) for p in (r"[a-z]", r"[A-Z]", r"\d", r"[^A-Za-z\d]"))
-    return min(1.0, bits / 32) * (1.0 if kinds > 1 else 0.4)
+_ENOUGH = 32  # bits of entropy of a value that surely is random
+_EDGE = 10  # signs of a placeholder that may stand before or after a join
+# Random values longer than this contain short placeholders by chance.
+_WORDY = 4096
+# Sizes and counts end here: joined constants can double with each line.
+_MANY = 1 << 40
+_SIGNS = [re.compile(kind) for kind in (r"[a-z]", r"[A-Z]", r"\d", r"[^A-Za-z\d]")]
+
+
+def _bits(signs: Counter[str]) -> float:
+    size = sum(signs.values())
+    return -sum(n * math.log2(n / size) for n in signs.values())
+
+
+class Looks(NamedTuple):
+    """What the score of a value depends on. It stays small, however long the value is, and
+    that of joined values follows from theirs."""
+
+    size: int
+    signs: Counter[str]  # how often each stands; of random values, those of a random part
+    kinds: frozenset[int]
+    spaced: bool
+    placeholder: bool
+    head: str
+    tail: str
+
+    @classmethod
+    def of(cls, value: str) -> "Looks":
+        for some in (value[:_WORDY], value):  # the rest can't change what is random already
+            signs = Counter(some)
+            kinds = frozenset(i for i, kind in enumerate(_SIGNS) if kind.search(some))
+            if len(some) == len(value) or (len(kinds) > 1 and _bits(signs) >= _ENOUGH):
+                break
+        placeholder = len(value) <= _WORDY and bool(_PLACEHOLDER.search(value))
+        return cls(len(value), signs, kinds, " " in value, placeholder, value[:_EDGE], value[-_EDGE:])
+
+    def __add__(self, after: "Looks") -> "Looks":
+        signs = self.signs
+        if _bits(signs) < _ENOUGH:  # joining never lowers it
+            signs = Counter({sign: min(n, _MANY) for sign, n in (signs + after.signs).items()})
+        return Looks(
+            min(self.size + after.size, _MANY), signs, self.kinds | after.kinds, self.spaced or after.spaced,
+            self.placeholder or after.placeholder or bool(_PLACEHOLDER.search(self.tail + after.head)),
+            (self.head + after.head)[:_EDGE], (self.tail + after.tail)[-_EDGE:],
+        )
+
+    def score(self) -> float:
+        """How random the value looks, from 0 to 1: its entropy, less if all signs are alike."""
+        if self.size < 8 or self.spaced or (self.placeholder and self.size <= _WORDY):
+            return 0.0
+        return min(1.0, _bits(self.signs) / _ENOUGH) * (1.0 if len(self.kinds) > 1 else 0.4)
 
 
 def assigned_literals(text: str, least: float) -> Iterator[tuple[int, int, float]]:
     """Start, end and score of literals that reach sensitive names."""
-    constants: dict[str, tuple[tuple[int, int], ...]] = {}
+    # Parts of each value: places of literals, and numbers of earlier values. Values that are
+    # joined again and again would outgrow any memory if they were written out.
+    values: list[list[tuple[int, int] | int]] = []
+    constants: dict[str, int] = {}
+    sensitive: dict[int, float] = {}
     done = 0
     for operator in _OPERATOR.finditer(text):
         if operator.start() < done:
@@ -73,24 +121,42 @@ def assigned_literals(text: str, least: float) -> Iterator[tuple[int, int, float
         target = _TARGET.search(text[max(done, operator.start() - _REACH) : operator.start()])
         if not target:
             continue
-        at, parts = operator.end(), ()
+        at, parts = operator.end(), []
         while term := _TERM.match(text, at):
             at = term.end()
             group = term.lastindex or 1
             known = constants.get(term[3]) if group == 3 else None
-            parts += known if known is not None else ((term.start(group), term.end(group)),)
+            parts.append(known if known is not None else (term.start(group), term.end(group)))
             if not (more := _JOIN.match(text, at)):
                 break
             at = more.end()
-        size = sum(b - a for a, b in parts)
-        if not parts or size > _LONGEST:
+        if not parts:
             continue
         # A bare word may be a type or a key with a value of its own: look at it again.
         done = at if text[at - 1] in "\"'" else done
-        constants[target[1]] = parts
-        named = name_score(target[1])
-        if named and (score := named * literal_score("".join(text[a:b] for a, b in parts))) >= least:
-            yield from ((a, b, round(score, 4)) for a, b in parts if b > a)
+        if named := name_score(target[1]):
+            sensitive[len(values)] = named
+        constants[target[1]] = len(values)
+        values.append(parts)
+
+    # Values come after those that they are made of.
+    used = set(sensitive)
+    for number in range(len(values) - 1, -1, -1):
+        if number in used:
+            used.update(part for part in values[number] if isinstance(part, int))
+    looks: dict[int, Looks] = {}
+    for number in sorted(used):
+        looks[number] = reduce(Looks.__add__, (looks[p] if isinstance(p, int) else Looks.of(text[slice(*p)]) for p in values[number]))
+    scores = {number: named * looks[number].score() for number, named in sensitive.items()}
+    scores = {number: score for number, score in scores.items() if score >= least}
+    for number in sorted(used, reverse=True):
+        if number not in scores:
+            continue
+        for part in values[number]:
+            if isinstance(part, int):
+                scores[part] = max(scores[number], scores.get(part, 0.0))
+            elif part[1] > part[0]:
+                yield *part, round(scores[number], 4)
 
 
 def find_in(text: str | None, least: float = 0.5) -> list[tuple[str, int, int, float]]:
