@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import (
-    byte_pairs, licenses, ngram_join, order_minhash, phrase_index, secret_scan, text_quality, token_counts, url_rules, web_archive,
+    alignment, byte_pairs, licenses, ngram_join, order_minhash, phrase_index, secret_scan, text_quality, token_counts, url_rules, web_archive,
 )
 from lakeshore.llm.storage import stored
 from lakeshore.sources.tables import load
@@ -121,3 +121,9 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(load(spark, folder, "pages"), rules)
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    found = alignment.align_corpus(load(spark, folder, "documents"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
