@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import (
-    alignment, byte_pairs, licenses, ngram_join, order_minhash, phrase_index, secret_scan, text_quality, token_counts, url_rules, web_archive,
+    alignment, byte_pairs, licenses, ngram_join, order_minhash, phrase_index, repeats, secret_scan, text_quality, token_counts, url_rules, web_archive,
 )
 from lakeshore.llm.storage import stored
 from lakeshore.sources.tables import load
@@ -127,3 +127,9 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers fit together in every document."""
     found = alignment.align_corpus(load(spark, folder, "documents"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 200 bytes and more that occur elsewhere, too."""
+    found = repeats.remove_repeats(load(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
