@@ -34,30 +34,38 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _SHORTEST = 12  # of an assigned value
 
 _OPERATOR = re.compile(r":=|=>|[=:]")
-_TARGET = re.compile(r"""([A-Za-z_$][\w$.-]*)["'\]]{0,2}[ \t]*(?::[ \t]*[A-Za-z_][\w.]*[ \t]*)?$""", re.ASCII)
-_TERM = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([\w$][^\s"'`,;(){}<>\[\]+]*+))""", re.ASCII)
+# What stands before an operator, read backwards: perhaps a type, then the name.
+_TARGET = re.compile(r"""(?:[ \t]*[\w.]*[A-Za-z_][ \t]*:)?[ \t]*["'\]]{0,2}([\w$.-]*[A-Za-z_$])""", re.ASCII)
+_QUOTED = re.compile(
+    r'''[ \t]*(?:"""((?:[^"\\]|\\.|"(?!""))*+)"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')''', re.DOTALL
+)
+_BARE = re.compile(r"""[ \t]*([\w$][^\s"'`,;(){}<>\[\]+]*+)""", re.ASCII)
 _JOIN = re.compile(r"[ \t]*\+")
-# Signs before an operator in which its target is looked for; a longer one is no name.
-_REACH = 160
+_PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----[^-]+")
 
 # Parts of names that hold secrets, and how surely.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "credential": 0.9,
-    "apikey": 1.0, "accesskey": 1.0, "privatekey": 1.0, "authkey": 1.0, "encryptionkey": 1.0, "bearer": 0.8, "auth": 0.6,
+    "apikey": 1.0, "accesskey": 1.0, "privatekey": 1.0, "authkey": 1.0, "encryptionkey": 1.0, "bearer": 0.8,
 }
-_PLACEHOLDER = re.compile(r"\$|%\(|x{4}|\*{3}|\.{3}|example|changeme|your[_-]|placeholder|redacted|dummy|none|null|true|false", re.I)
+_AUTH = re.compile(r"(?<![A-Za-z])[Aa]uth(?![a-z])|(?<=[a-z])Auth(?![a-z])|(?<![A-Za-z])AUTH(?![A-Za-z])")  # not in "author"
+# References to values elsewhere, masks, and words that stand for a value.
+_PLACEHOLDER = re.compile(
+    r"\$[{(]|^\$\w+$|%\(|x{12}|\*{3}|\.{3}"
+    r"|(?<![A-Za-z0-9])(?:x{4,}|example|changeme|your|placeholder|redacted|dummy|none|null|true|false)(?![A-Za-z0-9])",
+    re.IGNORECASE,
+)
 
 
 def name_score(name: str) -> float:
     """How surely a value of this name is a secret, from 0 to 1."""
     plain = re.sub(r"[^a-z]", "", name.lower())
-    return max((score for part, score in SENSITIVE.items() if part in plain), default=0.0)
+    return max((score for part, score in SENSITIVE.items() if part in plain), default=0.6 if _AUTH.search(name) else 0.0)
 
 
 _ENOUGH = 32  # bits of entropy of a value that surely is random
-_EDGE = 10  # signs of a placeholder that may stand before or after a join
-# Random values longer than this contain short placeholders by chance.
-_WORDY = 4096
+_EDGE = 12  # signs of a placeholder that may stand before or after a join
+_FEW = 4096  # signs that usually show how random a value is
 # Sizes and counts end here: joined constants can double with each line.
 _MANY = 1 << 40
 _SIGNS = [re.compile(kind) for kind in (r"[a-z]", r"[A-Z]", r"\d", r"[^A-Za-z\d]")]
@@ -82,13 +90,12 @@ class Looks(NamedTuple):
 
     @classmethod
     def of(cls, value: str) -> "Looks":
-        for some in (value[:_WORDY], value):  # the rest can't change what is random already
+        for some in (value[:_FEW], value):  # the rest can't change what is random already
             signs = Counter(some)
             kinds = frozenset(i for i, kind in enumerate(_SIGNS) if kind.search(some))
             if len(some) == len(value) or (len(kinds) > 1 and _bits(signs) >= _ENOUGH):
                 break
-        placeholder = len(value) <= _WORDY and bool(_PLACEHOLDER.search(value))
-        return cls(len(value), signs, kinds, " " in value, placeholder, value[:_EDGE], value[-_EDGE:])
+        return cls(len(value), signs, kinds, " " in value, bool(_PLACEHOLDER.search(value)), value[:_EDGE], value[-_EDGE:])
 
     def __add__(self, after: "Looks") -> "Looks":
         signs = self.signs
@@ -102,41 +109,83 @@ class Looks(NamedTuple):
 
     def score(self) -> float:
         """How random the value looks, from 0 to 1: its entropy, less if all signs are alike."""
-        if self.size < 8 or self.spaced or (self.placeholder and self.size <= _WORDY):
+        if self.size < 8 or self.spaced or self.placeholder:
             return 0.0
         return min(1.0, _bits(self.signs) / _ENOUGH) * (1.0 if len(self.kinds) > 1 else 0.4)
 
 
+class Assignment(NamedTuple):
+    """An operator with the name before it."""
+
+    start: int  # of the name
+    name: str
+    named: float  # how sensitive the name is
+    operator: int
+    value: int  # where the value begins
+
+
+def _assignments(text: str) -> list[Assignment]:
+    """Every operator that follows a name. A type may stand between them, and with it one
+    more operator, so a name begins after the last but one."""
+    found, last, before = [], 0, 0
+    for operator in _OPERATOR.finditer(text):
+        if target := _TARGET.match(text[before : operator.start()][::-1]):
+            name = target[1][::-1]
+            found.append(Assignment(operator.start() - target.end(), name, name_score(name), operator.start(), operator.end()))
+        before, last = last, operator.end()
+    return found
+
+
 def assigned_literals(text: str, least: float) -> Iterator[tuple[int, int, float]]:
-    """Start, end and score of literals that reach sensitive names."""
+    """Start, end and score of literals that reach sensitive names.
+
+    Values without quotes may hold further names and operators. The first name of such a run
+    has all of it up to the next sensitive name, a later one what precedes the next name, so
+    each sign is read a few times at most, however long the run."""
     # Parts of each value: places of literals, and numbers of earlier values. Values that are
     # joined again and again would outgrow any memory if they were written out.
     values: list[list[tuple[int, int] | int]] = []
     constants: dict[str, int] = {}
     sensitive: dict[int, float] = {}
-    done = 0
-    for operator in _OPERATOR.finditer(text):
-        if operator.start() < done:
+    found = _assignments(text)
+    secret = [len(text)] * (len(found) + 1)  # where the next sensitive name begins
+    for i in range(len(found) - 1, -1, -1):
+        secret[i] = found[i].start if found[i].named else secret[i + 1]
+    done = run = 0
+    for i, (start, name, named, operator, at) in enumerate(found):
+        if operator < done or start < done:
             continue  # inside a value
-        target = _TARGET.search(text[max(done, operator.start() - _REACH) : operator.start()])
-        if not target:
-            continue
-        at, parts = operator.end(), []
-        while term := _TERM.match(text, at):
-            at = term.end()
-            group = term.lastindex or 1
-            known = constants.get(term[3]) if group == 3 else None
-            parts.append(known if known is not None else (term.start(group), term.end(group)))
+        following = found[i + 1].operator if i + 1 < len(found) else len(text)
+        parts: list[tuple[int, int] | int] = []
+        quoted = False
+        while True:
+            if term := _QUOTED.match(text, at):
+                at, quoted = term.end(), True
+                parts.append(term.span(term.lastindex))
+            elif at < run:  # further on in a run
+                end = min(run, secret[i + 1] if named else found[i + 1].start if i + 1 < len(found) else run)
+                if end > at and (text[at].isalnum() or text[at] in "_$"):
+                    parts.append((at, end))
+                break
+            elif term := _BARE.match(text, at):
+                begin, run = term.span(1)
+                at, quoted = run, False
+                known = constants.get(term[1]) if following >= run else None
+                parts.append(known if known is not None else (begin, max(begin, min(run, secret[i + 1]))))
+                if following < run:
+                    break
+            else:
+                break
             if not (more := _JOIN.match(text, at)):
                 break
             at = more.end()
         if not parts:
             continue
         # A bare word may be a type or a key with a value of its own: look at it again.
-        done = at if text[at - 1] in "\"'" else done
-        if named := name_score(target[1]):
+        done = at if quoted else done
+        if named:
             sensitive[len(values)] = named
-        constants[target[1]] = len(values)
+        constants[name] = len(values)
         values.append(parts)
 
     # Values come after those that they are made of.
@@ -169,6 +218,8 @@ def find_in(text: str | None, least: float = 0.5) -> list[tuple[str, int, int, f
     small = text.lower()
     if any(word in small for word in _ASSIGN_WORDS):
         found += [("assign", m.start(), m.end(), 1.0) for m in _ASSIGN.finditer(text) if len(m[2]) >= _SHORTEST]
+    if "PRIVATE KEY-----" in text:
+        found += [("literal", m.start(), m.end(), 1.0) for m in _PRIVATE_KEY.finditer(text)]
     if ("=" in text or ":" in text) and any(word in small for word in _NAME_STARTS):
         best: dict[tuple[int, int], float] = {}
         for a, b, score in assigned_literals(text, least):
