@@ -54,15 +54,18 @@ def _mask(key: Column) -> Column:
     return bits
 
 
-def _keys(host: Column, path: Column) -> Column:
-    """Every host suffix with every folder of the path, and with none."""
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    folders = F.transform(
-        F.sequence(F.lit(0), F.size(parts) - 1),
-        lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/"))),
-    )
-    return F.flatten(F.transform(hosts, lambda h: F.transform(folders, lambda f: F.concat(h, F.lit("\n"), f))))
+def _keys(host: Column, path: Column, depths: list[tuple[int, int]]) -> Column:
+    """The last labels of the host with the first folders of the path, as many of each as
+    some rule has; and the whole host without a folder, which every URL has."""
+    labels, folders = F.size(F.split(host, r"\.")), F.char_length(path) - F.char_length(F.replace(path, F.lit("/")))
+
+    def key(depth: Column) -> Column:
+        begin = F.when(depth["folders"] == 0, "").otherwise(F.concat(F.call_function("substring_index", path, F.lit("/"), depth["folders"]), F.lit("/")))
+        return F.concat(F.call_function("substring_index", host, F.lit("."), -depth["labels"]), F.lit("\n"), begin)
+
+    pairs = F.array(*[F.struct(F.lit(n).alias("labels"), F.lit(m).alias("folders")) for n, m in depths])
+    known = F.filter(pairs, lambda d: (d["labels"] <= labels) & (d["folders"] <= folders))
+    return F.array_union(F.array(F.concat(host, F.lit("\n"))), F.transform(known, key))
 
 
 def judge_urls(
@@ -75,6 +78,11 @@ def judge_urls(
     longer host decides, and of equal ones ``block``. URLs that are null or have no ``://``
     fit no rule. Other columns are not read.
     """
+    # One row for each pair of depths, however many rules have it.
+    folder = _folder(F.col("path"))
+    depths = rules.where("host is not null and path is not null").select(
+        F.size(F.split("host", r"\.")), F.char_length(folder) - F.char_length(F.replace(folder, F.lit("/")))
+    ).distinct().collect()
     rules = rules.select(
         F.concat("host", F.lit("\n"), _folder(F.col("path"))).alias("key"),
         F.struct(
@@ -87,7 +95,7 @@ def judge_urls(
         F.monotonically_increasing_id().alias("row"), F.col(page).alias("page_id"),
         host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"),
     )
-    keys = pages.select("*", F.explode(_keys(F.col("host"), F.col("path"))).alias("key"))
+    keys = pages.select("*", F.explode(_keys(F.col("host"), F.col("path"), sorted(map(tuple, depths)) or [(1, 0)])).alias("key"))
     keys = keys.withColumn("block", _block(F.col("key"))).join(F.broadcast(blocks), "block", "left")
     passed = F.coalesce(F.col("bits").bitwiseAND(_mask(F.col("key"))) == _mask(F.col("key")), F.lit(False))
     # The key without labels or folders is kept for each URL, so that none gets lost.
