@@ -128,10 +128,11 @@ def compare_with_next(docs: DataFrame, doc: str = "doc_id", text: str = "text")
     docs = docs.withColumn("bucket", bucket)
     # At most one row for each bucket.
     heads = sorted(map(tuple, docs.groupBy("bucket").agg(F.max("doc")).collect()))
-    lends = F.lit(None).cast("int")
-    for (_, head), (before, _) in zip(heads, heads[1:] + heads[:1]):
-        lends = F.when(F.col("doc") == head, before).otherwise(lends)
-    both = F.array(F.struct("bucket", F.lit(False).alias("borrowed")), F.struct(lends.alias("bucket"), F.lit(True).alias("borrowed")))
+    lends = docs.sparkSession.createDataFrame(
+        [(head, before) for (_, head), (before, _) in zip(heads, heads[1:] + heads[:1])], "doc bigint, lends int"
+    )
+    docs = docs.join(F.broadcast(lends), "doc", "left")
+    both = F.array(F.struct("bucket", F.lit(False).alias("borrowed")), F.struct(F.col("lends").alias("bucket"), F.lit(True).alias("borrowed")))
     dealt = docs.select(F.explode(F.filter(both, lambda b: b["bucket"].isNotNull())).alias("to"), "doc", "text").select("to.*", "doc", "text")
     return (
         dealt.repartitionById(buckets, F.col("bucket"))
