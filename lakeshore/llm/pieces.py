@@ -90,8 +90,8 @@ def split_texts(texts: pa.Array) -> Pieces:
 class Memory:
     """Remembers a number for each of many pieces, in bounded memory.
 
-    Each hash has one slot, so a new piece may push out an old one; that costs a second
-    computation, never a wrong answer.
+    Each hash has one slot, so a new piece may push out an old one, which costs a second
+    computation. Pieces are told apart by their 64-bit hashes alone.
     """
 
     def __init__(self, bits: int = 20):

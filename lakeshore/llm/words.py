@@ -12,6 +12,7 @@ Python object per word. Two kinds of words exist:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -61,6 +62,7 @@ EXACT = seeds(256, 1000)
 FOLDED = EXACT.copy()
 FOLDED[0x41:0x5B] = EXACT[0x61:0x7B]
 
+_LONG = 512
 _BASE = int(seeds(1, 7)[0])
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -129,11 +131,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
-    """A hash for each span of bytes; equal bytes (by ``values``) have equal hashes."""
+    """A hash for each span of bytes; equal bytes (by ``values``) have equal hashes.
+
+    The sums used here fail for long spans of a regular build: some of 1,024 bytes and more
+    differ and have equal sums. So the few spans longer than ``_LONG`` are digested."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * _power(_BASE, len(data)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64) * _ODD)
+    hashes = mix(hashes + (ends - starts).astype(np.uint64) * _ODD)
+    for i in np.flatnonzero(ends - starts > _LONG).tolist():
+        digest = hashlib.blake2b(values[data[starts[i] : ends[i]]], digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def find_words(texts: pa.Array, kind: np.ndarray = LETTERS) -> Words:
