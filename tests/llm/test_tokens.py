@@ -39,3 +39,17 @@ def test_empty_tables(spark):
     none = documents(spark, []).where(F.lit(False))
     assert none.select(byte_pairs.encode("text", byte_pairs.ranks_file())).count() == 0
     assert none.select(token_counts.count_tokens("text", token_counts.vocabulary_file())).collect() == []
+
+
+def test_words_of_a_regular_build(spark):
+    """Thue-Morse words and their complements have equal polynomial hashes modulo 2 ** 64."""
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate(str.maketrans("ab", "ba"))
+    rows = [w[:n] for n in (1024, 2048, 4096) for w in (word, word.translate(str.maketrans("ab", "ba")))]
+    path = byte_pairs.ranks_file()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
+    docs = documents(spark, rows).coalesce(1).select("doc_id", byte_pairs.encode("text", path).alias("ids"), token_counts.count_tokens("text", token_counts.vocabulary_file()).alias("n"))
+    for row in docs.select("*", byte_pairs.decode("ids", path).alias("back")).collect():
+        assert row.back.decode() == rows[row.doc_id]
+        assert row.n == len(library.encode(rows[row.doc_id]).ids)
