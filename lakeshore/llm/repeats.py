@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.skew import join_counted
 from lakeshore.llm.storage import stored
 from lakeshore.llm.words import EXACT, hash_spans, seeds, slices, text_bytes
 
@@ -164,8 +165,8 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         columns = [table[c].to_numpy() for c in ("anchor", "lead", "windows")]
         found = _sort_runs(*columns, table["bytes"].combine_chunks())
         whole = [[{"from": 0, "to": n}] if copies > 1 else f for n, copies, f in zip(columns[2].tolist(), table["copies"].to_pylist(), found)]
-        made = [table["anchor"].combine_chunks(), table["content"].combine_chunks(), pa.array(whole, STRETCHES)]
-        return pa.RecordBatch.from_arrays(made, ["anchor", "content", "stretches"])
+        made = [*(table[c].combine_chunks() for c in ("anchor", "content", "copies")), pa.array(whole, STRETCHES)]
+        return pa.RecordBatch.from_arrays(made, ["anchor", "content", "n", "stretches"])
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -211,20 +212,21 @@ def _kinds(runs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _compare(kinds: DataFrame) -> DataFrame:
-    """The ``stretches`` of repeated windows in each kind of run."""
+    """The ``stretches`` of repeated windows in each kind of run, of which there are ``n``."""
     few = kinds.where(F.col("kinds") <= MOST).drop("kinds").repartition("anchor").sortWithinPartitions("anchor")
-    few = few.mapInArrow(_sorted_groups, "anchor bigint, content bigint, stretches array<struct<from: bigint, to: bigint>>")
+    few = few.mapInArrow(_sorted_groups, "anchor bigint, content bigint, n bigint, stretches array<struct<from: bigint, to: bigint>>")
     many = kinds.where(F.col("kinds") > MOST)
     one = F.struct(F.lit(0).cast("bigint").alias("from"), F.col("windows").alias("to"))
-    copied = many.where("copies > 1").select("anchor", "content", one.alias("stretch"))
+    copied = many.where("copies > 1").select("anchor", "content", F.col("copies").alias("n"), one.alias("stretch"))
     windows = many.select("anchor", "content", "windows", "bytes").mapInArrow(
         _hashed_windows, "anchor bigint, content bigint, step bigint, one bigint, two bigint"
     )
     twice = windows.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     found = windows.join(twice, ["one", "two"]).select(
-        "anchor", "content", F.struct(F.col("step").alias("from"), (F.col("step") + 1).alias("to")).alias("stretch")
+        "anchor", "content", F.lit(1).alias("n"), F.struct(F.col("step").alias("from"), (F.col("step") + 1).alias("to")).alias("stretch")
     )
-    return few.unionByName(copied.unionByName(found).groupBy("anchor", "content").agg(F.collect_list("stretch").alias("stretches")))
+    many = copied.unionByName(found).groupBy("anchor", "content").agg(F.max("n").alias("n"), F.collect_list("stretch").alias("stretches"))
+    return few.unionByName(many)
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -245,10 +247,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     runs = stored(runs.withColumn("run", F.monotonically_increasing_id()), "repeat-runs")
     anchors = runs.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike")
-    ).where("n > 1").drop("n")
-    shared = stored(runs.join(anchors, "anchor"), "repeat-shared")
+    ).where("n > 1")
+    shared = stored(join_counted(runs, anchors, ["anchor"], runs.count()), "repeat-shared")
     alike, mixed = shared.where("alike"), shared.where("not alike")
-    found = mixed.join(_compare(_kinds(mixed, docs)), ["anchor", "content"]).select("doc_id", "digest", "start", F.explode("stretches").alias("s"))
+    compared = stored(_compare(_kinds(mixed, docs)), "repeat-compared")
+    found = join_counted(mixed, compared, ["anchor", "content"], mixed.count()).select("doc_id", "digest", "start", F.explode("stretches").alias("s"))
     return alike.select("doc_id", "digest", F.col("start").alias("from"), (F.col("start") + F.col("windows")).alias("to")).unionByName(
         found.select("doc_id", "digest", (F.col("start") + F.col("s.from")).alias("from"), (F.col("start") + F.col("s.to")).alias("to"))
     )

@@ -96,13 +96,18 @@ class Neighbours:
         return cls(axes, _unit(counts @ axes), labels.astype(np.float32))
 
     def vote(self, texts: pa.Array) -> np.ndarray:
-        """The share of label 1 among each text's neighbours; 0.5 if there are none."""
+        """The share of label 1 among each text's neighbours; of equally near ones the first
+        count. Texts without any words are worth 0, and all others 0.5 if nothing is labelled."""
+        blank = np.array([not (t and t.strip()) for t in texts.to_pylist()], bool)
         if not len(self.labels):
-            return np.full(len(texts), 0.5)
+            return np.where(blank, 0.0, 0.5)
         alike = _unit(describe(texts) @ self.axes) @ self.vectors.T
         near = np.argpartition(-alike, min(NEIGHBOURS, len(self.labels)) - 1, 1)[:, :NEIGHBOURS]
+        farthest = np.take_along_axis(alike, near, 1).min(1, keepdims=True)
+        for tied in np.flatnonzero((alike >= farthest).sum(1) > near.shape[1]).tolist():
+            near[tied] = np.argsort(-alike[tied], kind="stable")[: near.shape[1]]
         weight = np.maximum(np.take_along_axis(alike, near, 1), 1e-6).astype(np.float64)
-        return np.minimum((weight * self.labels[near]).sum(1) / weight.sum(1), 1.0)
+        return np.where(blank, 0.0, np.minimum((weight * self.labels[near]).sum(1) / weight.sum(1), 1.0))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -136,8 +141,8 @@ def _parts(column: pa.Array) -> Iterator[pa.Array]:
 
 
 def quality(text: Column | str, model: Neighbours, spark: SparkSession) -> Column:
-    """How likely label 1 is for each text, from 0 to 1; null and empty texts are scored
-    as texts without content."""
+    """How likely label 1 is for each text, from 0 to 1; it is 0 for null, empty and blank
+    texts."""
     sent = spark.sparkContext.broadcast(model)  # at most LABELLED short vectors
 
     @F.arrow_udf("double")
