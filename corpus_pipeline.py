@@ -26,16 +26,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One document of each group of near copies: the one with the smallest id. Rows that
     repeat its id are copies, too; rows without an id belong to no group and stay."""
     groups = ngram_join.linked_documents(docs)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").unionByName(docs.where("doc_id is null"))
+    return named.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth are passages of the benchmark."""
     found = phrase_index.contamination(docs, load(spark, folder, "benchmark"))
-    bad = found.where("contaminated").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad")), "left_anti")
+    name = max(docs.columns, key=len) + "_"  # no column has it
+    bad = found.where("contaminated").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
