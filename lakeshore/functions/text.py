@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding white space (spaces, tabs, carriage returns...)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs, carriage returns...), reading it once."""
+    return F.trim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def drop_cr(c: Column) -> Column:

@@ -11,6 +11,7 @@ quarantined.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from lakeshore.functions.dates import daily_date, reading_date
 from lakeshore.functions.paths import lake_location
 from lakeshore.operators.keyed_loads import TABLE_KEY, KeyedLoads
-from lakeshore.plans.staged import ParsedStaging, parsed_staging
+from lakeshore.plans.staged import ParsedStaging, Staging, parsed_staging
+from lakeshore.sources import batches
+from lakeshore.sources.lake_store import LAKE_READ_SCHEMA, lasting_folder, write_partitioned
+from lakeshore.sources.tables import table_path
 
 LAKE_COLUMNS = ["dataset", "table_name", "time", "tavg", "tmin", "tmax", "prcp"]
 
@@ -42,6 +46,7 @@ class Lake:
 
     parsed: ParsedStaging
     loads: KeyedLoads
+    folder: str | None = None  # of the stored tables
 
     @classmethod
     def build(cls, parsed: ParsedStaging, order: Column | None = None, versions: DataFrame | None = None) -> "Lake":
@@ -92,8 +97,40 @@ class Lake:
 
 
 def lake_of(spark: SparkSession, folder: str) -> Lake:
-    """The lake built from what ``folder``'s landing zone holds now."""
-    return Lake.read(spark, folder)
+    """The lake of what ``folder``'s landing zone holds now.
+
+    The first job after a change of the landing zone loads and stores it; others read what
+    is stored. A stored lake belongs to the names, sizes and times of the files that it was
+    loaded from, so it is never used for any others. Its parts are written in order, and the
+    last one, the tables, marks it as complete; attempts cut short are ignored. Lakes of
+    earlier states stay for those who still read them.
+    """
+    state = batches.fingerprint(spark, *(table_path(folder, name) for name in ("staged_files", "file_lines")))
+    root = f"{lasting_folder(spark, 'lake', folder)}/{state}"
+    for attempt in batches.subfolders(spark, root):
+        if batches.exists(spark, f"{attempt}/tables/_SUCCESS"):
+            return _open_lake(spark, attempt)
+    attempt = f"{root}/{uuid.uuid4().hex}"
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{attempt}/{name}")
+        return spark.read.parquet(f"{attempt}/{name}")
+
+    lake = Lake.build(ParsedStaging.of(Staging.read(spark, folder), keep))
+    loads = lake.loads
+    loads.status = keep(loads.status, "loads")
+    loads.per_time = keep(loads.per_time, "times")
+    write_partitioned(loads.lake, f"{attempt}/tables")
+    return _open_lake(spark, attempt)
+
+
+def _open_lake(spark: SparkSession, stored: str) -> Lake:
+    parsed = ParsedStaging.from_parts(*(spark.read.parquet(f"{stored}/{name}") for name in ("files", "rows")))
+    status = spark.read.parquet(f"{stored}/loads")
+    loads = KeyedLoads(status.drop("applied"), parsed.rows)
+    loads.status, loads.per_time = status, spark.read.parquet(f"{stored}/times")
+    loads.lake = spark.read.schema(f"{LAKE_READ_SCHEMA}, line_no INT, load_id BIGINT, last_load_id BIGINT").parquet(f"{stored}/tables")
+    return Lake(parsed, loads, f"{stored}/tables")
 
 
 def with_dates(df: DataFrame, hourly: bool = True) -> DataFrame:

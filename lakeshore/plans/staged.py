@@ -8,6 +8,7 @@ with reordered, upper-case or extra columns all load alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,7 +93,8 @@ class ParsedStaging:
     quarantined: DataFrame
 
     @classmethod
-    def of(cls, staging: Staging) -> "ParsedStaging":
+    def of(cls, staging: Staging, keep: Callable[[DataFrame, str], DataFrame] = lambda df, _: kept(df)) -> "ParsedStaging":
+        """Parse a landing zone. ``keep`` computes a named part once for all who read it."""
         header = headers(staging.lines)
         has_lines = staging.lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
         files = (
@@ -110,8 +112,10 @@ class ParsedStaging:
         )
         # The parsed rows feed several joins and the failure resolution; keep
         # them rather than re-splitting lines.
-        rows = kept(parsed_rows(staging.lines, header))
-        files = kept(files)
+        return cls.from_parts(keep(files, "files"), keep(parsed_rows(staging.lines, header), "rows"))
+
+    @classmethod
+    def from_parts(cls, files: DataFrame, rows: DataFrame) -> "ParsedStaging":
         good = rows.where(F.col("header_ok") & F.col("time").isNotNull()).drop("header_ok")
         quarantined = rows.where(F.col("header_ok") & F.col("time").isNull()).select(
             "file_id", "line_no", F.lit("empty_time").alias("reason")

@@ -8,6 +8,8 @@ is at-least-once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``; none if it does not exist."""
+    p, fs = _fs(spark, path)
+    return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``. It changes when a
+    file is added, replaced or removed."""
+    found = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath()} {st.getLen()} {st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def batch_folder(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch={batch_id:012d}"
 

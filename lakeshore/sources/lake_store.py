@@ -32,21 +32,19 @@ def write_aside(rows: DataFrame, kind: str) -> None:
     rows.write.mode("errorifexists").parquet(new_run_folder(rows.sparkSession, kind))
 
 
-def write_tables(rows: DataFrame, folder: str) -> DataFrame:
-    """Write lake rows partitioned by (dataset, table_name) and read them back.
+def write_partitioned(rows: DataFrame, folder: str) -> None:
+    """Write lake rows partitioned by (dataset, table_name).
 
     The rebalance hint lets adaptive execution split a hot table over several
     writers and merge small ones, so a table holding a large share of all rows
-    does not end up in one task. Writing with ``errorifexists`` never replaces
-    an existing table. The written copy is returned, which also cuts lineage.
+    does not end up in one task. An existing folder is never replaced.
     """
-    (
-        rows.select("dataset", "table_name", "time", "tavg", "tmin", "tmax", "prcp")
-        .hint("rebalance", "dataset", "table_name")
-        .write.mode("errorifexists")
-        .partitionBy("dataset", "table_name")
-        .parquet(folder)
-    )
+    rows.hint("rebalance", "dataset", "table_name").write.mode("errorifexists").partitionBy("dataset", "table_name").parquet(folder)
+
+
+def write_tables(rows: DataFrame, folder: str) -> DataFrame:
+    """Write lake rows and read them back, which also cuts lineage."""
+    write_partitioned(rows.select("dataset", "table_name", "time", "tavg", "tmin", "tmax", "prcp"), folder)
     spark = rows.sparkSession
     return spark.read.schema(LAKE_READ_SCHEMA).option("basePath", folder).parquet(folder)
 
