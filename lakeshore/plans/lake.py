@@ -87,6 +87,12 @@ class Lake:
             F.col("loads").alias("files_loaded"),
         )
 
+    def folders(self) -> DataFrame:
+        """The ``folder`` with the stored rows of each table that has any, by ``location``."""
+        held = self.rows.select(*TABLE_KEY, F.input_file_name().alias("file")).groupBy(*TABLE_KEY).agg(F.min("file").alias("file"))
+        held = held.withColumn("folder", F.regexp_replace("file", "/[^/]*$", ""))
+        return self.tables.join(held, TABLE_KEY).select("location", "folder")
+
     def failed_files(self) -> DataFrame:
         """Versions that did not load, with the reason."""
         routing = self.parsed.files.where(~F.col("loadable")).select("file_id", F.col("problem").alias("reason"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.json import elements, field_text, is_object, parse_document, spelt_document
 from lakeshore.session import kept
+from lakeshore.plans.lake import lake_of
 from lakeshore.sources import tables
 from lakeshore.sources.lake_store import create_served, write_aside
 
@@ -121,9 +122,9 @@ def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Tables registered from manifest documents, each schema and table
     created only if absent, over the manifest's location.
 
-    The schemas and tables are created in the session's catalog, too, under names and in
-    a folder of their own, apart from the loaded lake. Malformed documents and incomplete
-    manifests are written to the quarantine."""
+    The schemas and tables are created in the session's catalog, too, under names of their
+    own; those over the location of a lake table return its rows. Malformed documents and
+    incomplete manifests are written to the quarantine."""
     docs = _manifests(spark, folder)
     objects = manifest_objects(docs)
     write_aside(malformed_manifests(docs), "quarantine/manifests")
@@ -132,7 +133,7 @@ def publish_manifests(spark: SparkSession, folder: str) -> DataFrame:
         tables.load(spark, folder, "catalog_schemas"), tables.load(spark, folder, "catalog_tables")
     )
     created = kept(published_tables(objects, known_schemas, known_tables))
-    create_served(spark, created)
+    create_served(spark, created, lake_of(spark, folder).folders())
     return created
 
 

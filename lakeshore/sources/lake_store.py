@@ -12,6 +12,7 @@ import hashlib
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,33 @@ def catalog_name(name: str) -> str:
     return re.sub(r"[^a-z0-9_]|_(?=u)", lambda sign: f"_u{ord(sign[0]):x}_", name.lower())
 
 
+def lake_name(dataset: str, table: str) -> str:
+    """The catalog name of a lake table."""
+    return f"{quote_ident(catalog_name(dataset))}.{quote_ident(catalog_name(table))}"
+
+
+def drop_names(spark: SparkSession, tables: DataFrame) -> None:
+    """Forget the names of lake tables; their files stay."""
+    for row in tables.select("dataset", "table_name").collect():
+        spark.sql(f"DROP TABLE IF EXISTS {lake_name(row.dataset, row.table_name)}")
+
+
+def read_published(spark: SparkSession, tables: DataFrame) -> DataFrame:
+    """How many rows each table has under its published name, and the mean of ``tavg``."""
+    names = sorted(map(tuple, tables.select("dataset", "table_name").collect()))
+    empty = spark.createDataFrame([], "dataset string, table_name string, rows bigint, avg_tavg double")
+
+    def one(key: tuple[str, str]) -> DataFrame:
+        counts = spark.table(lake_name(*key)).agg(F.count("*").alias("rows"), F.avg("tavg").alias("avg_tavg"))
+        return counts.select(F.lit(key[0]).alias("dataset"), F.lit(key[1]).alias("table_name"), "rows", "avg_tavg")
+
+    # Many names in one plan would take the planner long; a few at a time don't.
+    with ThreadPoolExecutor(8) as pool:
+        parts = [names[i : i + 20] for i in range(0, len(names), 20)]
+        found = [row for rows in pool.map(lambda part: reduce(DataFrame.unionByName, map(one, part)).collect(), parts) for row in rows]
+    return spark.createDataFrame(found, empty.schema)
+
+
 def register_tables(spark: SparkSession, tables: DataFrame, folder: str) -> None:
     """Point ``dataset.table`` at each table's folder in ``folder``, whether the name is
     new or held an earlier load.
@@ -80,14 +108,11 @@ def register_tables(spark: SparkSession, tables: DataFrame, folder: str) -> None
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(catalog_name(dataset))}")
 
     def point(row) -> None:
-        name = f"{quote_ident(catalog_name(row.dataset))}.{quote_ident(catalog_name(row.table_name))}"
-        location = table_folder(folder, row.dataset, row.table_name).replace("\\", "\\\\").replace("'", "\\'")
-        known = spark.catalog.tableExists(name)
-        if known:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(name)
+        name, location = lake_name(row.dataset, row.table_name), table_folder(folder, row.dataset, row.table_name)
+        if spark.catalog.tableExists(name):
+            _move_table(spark, name, location)
         else:
-            spark.sql(f"CREATE TABLE {name} ({LAKE_DDL}) USING parquet LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {name} ({LAKE_DDL}) USING parquet LOCATION '{_quoted(location)}'")
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(point, names))
@@ -98,23 +123,45 @@ def served_name(schema: str, table: str) -> str:
     return f"{quote_ident('served_' + catalog_name(schema))}.{quote_ident(catalog_name(table))}"
 
 
-def create_served(spark: SparkSession, published: DataFrame) -> None:
+def create_served(spark: SparkSession, published: DataFrame, stored: DataFrame | None = None) -> None:
     """Create the schemas and tables that are missing in the catalog for ``published``
-    (``schema_name``, ``table_name``, ``location``; one small row per table). Locations
-    are taken as paths within the work folder."""
-    rows = published.select("schema_name", "table_name", "location").collect()
+    (``schema_name``, ``table_name``, ``location``; one small row per table).
+
+    ``stored`` names the ``folder`` that holds the rows of a lake ``location``; published
+    tables return these rows, also those that were created over an earlier state of the
+    lake. Locations that hold no lake table are taken as paths within the work folder."""
+    rows = published.select("schema_name", "table_name", "location")
+    if stored is None:
+        rows = rows.withColumn("folder", F.lit(None).cast("string"))
+    else:
+        place = F.lower(F.trim("location", F.lit("/")))
+        rows = rows.withColumn("_place", place).join(stored.select(place.alias("_place"), "folder"), "_place", "left")
+    rows = rows.collect()
     for schema in sorted({catalog_name(r.schema_name) for r in rows}):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident('served_' + schema)}")
     root = f"{work_root(spark).rstrip('/')}/served"
 
     def create(row) -> None:
-        location = f"{root}/{re.sub('[^A-Za-z0-9_/-]|//+|^/', lambda s: f'%{ord(s[0][0]):02X}', row.location.strip('/'))}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {served_name(row.schema_name, row.table_name)} ({LAKE_DDL}) USING parquet LOCATION '{location}'")
+        name = served_name(row.schema_name, row.table_name)
+        if row.folder and spark.catalog.tableExists(name):
+            _move_table(spark, name, row.folder)
+            return
+        path = re.sub("[^A-Za-z0-9_/-]|//+|^/", lambda s: f"%{ord(s[0][0]):02X}", row.location.strip("/"))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({LAKE_DDL}) USING parquet LOCATION '{_quoted(row.folder or f'{root}/{path}')}'")
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(create, rows))
 
 
+def _quoted(path: str) -> str:
+    return path.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def _move_table(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quoted(folder)}'")
+    spark.catalog.refreshTable(name)
+
+
 def lasting_folder(spark: SparkSession, kind: str, landing: str) -> str:
     """The folder of a table that outlives single runs: one for each landing zone."""
     return f"{work_root(spark).rstrip('/')}/{kind}/of-{hashlib.sha1(landing.rstrip('/').encode()).hexdigest()}"

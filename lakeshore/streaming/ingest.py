@@ -2,85 +2,32 @@
 
 The listing is read as a stream. Each micro-batch takes the files it lists for
 the first time and applies them, in (listed_at, file_id) order per table, on
-top of the lake left by the previous batch: the previous state of each table
-acts as that table's first load, so the keyed-load rules hold across batches
-exactly as in one batch. Each batch writes the tables that it loads into, its
-quarantine (failed files, rows with an empty time) and the set of files it took
-into folders named after its batch id; a table's newest copy is the table. A
-replayed batch finds its folders committed and is skipped. The result therefore
-depends only on the listing, not on batch boundaries or restarts.
+top of the tables left by the previous batch (see :mod:`lakeshore.plans.table_store`).
+A replayed batch finds its index and is skipped. The result therefore depends only on
+the listing, not on batch boundaries or restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.operators.keyed_loads import TABLE_KEY, KeyedLoads
-from lakeshore.plans.lake import Lake
-from lakeshore.plans.staged import ParsedStaging, Staging
-from lakeshore.sources.lake_store import LAKE_READ_SCHEMA
-from lakeshore.sources import batches
+from lakeshore.operators.keyed_loads import TABLE_KEY
+from lakeshore.plans.staged import VALUE_COLUMNS, ParsedStaging, Staging
+from lakeshore.plans.table_store import TableStore
 from lakeshore.streaming.sources import LISTING_SCHEMA, feed
 
-VALUES = ["tavg", "tmin", "tmax", "prcp"]
-_EPOCH = "0001-01-01 00:00:00"
-
-
-def _snapshot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(lake rows, applied file ids) as of the last committed batch."""
-    done = batches.committed_batches(spark, root, "lake")
-    empty_rows = spark.createDataFrame([], LAKE_READ_SCHEMA)
-    empty_seen = spark.createDataFrame([], "file_id bigint")
-    if not done:
-        return empty_rows, empty_seen
-    copies = spark.read.schema(f"{LAKE_READ_SCHEMA}, batch bigint").option("basePath", f"{root.rstrip('/')}/lake")
-    copies = copies.parquet(*[batches.batch_folder(root, "lake", b) for b in done])
-    newest = copies.groupBy(*TABLE_KEY).agg(F.max("batch").alias("batch"))
-    rows = copies.join(newest, [*TABLE_KEY, "batch"], "left_semi").drop("batch")
-    # Only files of committed batches count as applied.
-    seen = spark.read.schema("file_id bigint").parquet(*[batches.batch_folder(root, "seen", b) for b in done])
-    return rows, seen
-
-
-def _prior_loads(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The previous lake state as one first load per table."""
-    pseudo = -(F.pmod(F.xxhash64(*TABLE_KEY), F.lit(1 << 62)) + 1)
-    r = rows.withColumn("file_id", pseudo)
-    loads = r.select(*TABLE_KEY, "file_id").distinct().select(
-        F.col("file_id").alias("load_id"),
-        F.struct(F.lit(_EPOCH).cast("timestamp_ntz").alias("listed_at"), F.col("file_id")).alias("ord"),
-        "file_id", *TABLE_KEY, F.lit(None).cast("string").alias("container"),
-        F.lit(None).cast("timestamp_ntz").alias("load_time"),
-    )
-    prior_rows = r.select("file_id", F.lit(0).alias("line_no"), "time", *VALUES)
-    return loads, prior_rows
-
 
 def apply_batch(lines: DataFrame, root: str):
     """The ``foreachBatch`` function of the ingest stream."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batches.is_committed(spark, root, "lake", batch_id):
+        store = TableStore(batch.sparkSession, root)
+        if store.holds(batch_id):
             return
-        rows, seen = _snapshot(spark, root)
-        new = batch.dropDuplicates(["file_id"]).join(seen, "file_id", "left_anti")
-        parsed = ParsedStaging.of(Staging(new, lines.join(new.select("file_id"), "file_id", "left_semi")))
-        loads = parsed.files.where("loadable").select(
-            F.col("file_id").alias("load_id"), F.struct("listed_at", "file_id").alias("ord"), "file_id",
-            *TABLE_KEY, "container", F.col("staged_at").alias("load_time"),
-        )
-        prior, prior_rows = _prior_loads(rows.join(loads, TABLE_KEY, "left_semi"))
-        kl = KeyedLoads(prior.unionByName(loads), prior_rows.unionByName(parsed.rows))
-        new.select("file_id").write.mode("overwrite").parquet(batches.batch_folder(root, "seen", batch_id))
-        failed = Lake(parsed, kl).failed_files()
-        failed.write.mode("overwrite").parquet(batches.batch_folder(root, "failed_files", batch_id))
-        parsed.quarantined.write.mode("overwrite").parquet(batches.batch_folder(root, "empty_times", batch_id))
-        kl.lake.select("time", *VALUES, *TABLE_KEY).write.mode("overwrite").partitionBy(*TABLE_KEY).parquet(
-            batches.batch_folder(root, "lake", batch_id)
-        )
+        new = store.unseen(batch.dropDuplicates(["file_id"]))
+        staging = Staging(new, lines.join(new.select("file_id"), "file_id", "left_semi"))
+        store.load(ParsedStaging.of(staging), "listed_at", batch_id)
 
     return run
 
@@ -101,6 +48,5 @@ def start_ingest_stream(
 
 
 def current_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every table as of the last committed batch."""
-    rows, _ = _snapshot(spark, root)
-    return rows.select(*TABLE_KEY, "time", *VALUES)
+    """Rows of every table as of the last complete batch."""
+    return TableStore(spark, root).rows().select(*TABLE_KEY, "time", *VALUE_COLUMNS)
