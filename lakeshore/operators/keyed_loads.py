@@ -54,7 +54,7 @@ def _load_times(loads: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame
     """(load, time) pairs with the time's multiplicity in the load's file, and
     each load's risk flag. The per-file count is partially aggregated before
     it is shuffled."""
-    file_times = rows.groupBy("file_id", "time").agg(F.count(F.lit(1)).alias("n"))
+    file_times = rows.join(loads.select("file_id"), "file_id", "left_semi").groupBy("file_id", "time").agg(F.count(F.lit(1)).alias("n"))
     file_risk = file_times.groupBy("file_id").agg((F.max("n") > 1).alias("risky"))
     keyed = loads.select("load_id", "ord", "file_id", *TABLE_KEY).join(file_risk, "file_id", "left")
     keyed = keyed.withColumn("risky", F.coalesce("risky", F.lit(False)))

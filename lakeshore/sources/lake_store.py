@@ -28,9 +28,12 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{kind}/run-{uuid.uuid4().hex}"
 
 
-def write_aside(rows: DataFrame, kind: str) -> None:
-    """Write what a job sets aside (quarantined rows, reports) to a folder of its own."""
-    rows.write.mode("errorifexists").parquet(new_run_folder(rows.sparkSession, kind))
+def write_aside(rows: DataFrame, kind: str) -> DataFrame:
+    """Write what a job sets aside (quarantined rows, reports) to a folder of its own.
+    Returns it as written, for those who go on with it."""
+    folder = new_run_folder(rows.sparkSession, kind)
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def write_partitioned(rows: DataFrame, folder: str) -> None:
