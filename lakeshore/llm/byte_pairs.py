@@ -27,7 +27,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 
 _NONE = np.iinfo(np.int64).max
 _TOGETHER = 1 << 19  # tree leaves handled at once
-_POOL = 1 << 24  # remembered ids
+_POOL = 1 << 22  # remembered ids
 
 
 def ranks_file(folder: str | None = None) -> str:
@@ -69,7 +69,7 @@ class Encoder:
             self.lengths[rank] = len(token)
         self.places = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
-        self.memory, self.pool, self.used = Memory(21), np.zeros(_POOL, np.uint32), 0
+        self.memory, self.pool, self.used = Memory(19), np.zeros(_POOL, np.uint32), 0
 
     @classmethod
     @cache

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ class Neighbours:
     def vote(self, texts: pa.Array) -> np.ndarray:
         """The share of label 1 among each text's neighbours; of equally near ones the first
         count. Texts without any words are worth 0, and all others 0.5 if nothing is labelled."""
-        blank = np.array([not (t and t.strip()) for t in texts.to_pylist()], bool)
+        blank = pc.equal(pc.utf8_trim_whitespace(texts.fill_null("")), "").to_numpy(zero_copy_only=False)
         if not len(self.labels):
             return np.where(blank, 0.0, 0.5)
         alike = _unit(describe(texts) @ self.axes) @ self.vectors.T
