@@ -31,3 +31,18 @@ def hourly_date(time: Column) -> Column:
 def reading_date(time: Column) -> Column:
     """Date of a daily or hourly time text, null for anything else."""
     return F.coalesce(daily_date(time), hourly_date(time))
+
+
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})(T(\d{2}):(\d{2}):(\d{2}))?$"
+
+
+def iso_timestamp(text: Column) -> Column:
+    """yyyy-mm-ddTHH:MM:SS, or yyyy-mm-dd at midnight, as timestamp_ntz; null for any
+    other text."""
+    part = lambda i: F.regexp_extract(text, _ISO, i)
+    clock = lambda i: F.when(part(4) != "", part(i)).otherwise(F.lit("0"))
+    ts = F.try_make_timestamp_ntz(
+        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
+        clock(5).cast("int"), clock(6).cast("int"), clock(7).cast("decimal(16,6)"),
+    )
+    return F.when(text.rlike(_ISO), ts)

@@ -81,9 +81,9 @@ def whole_number(v: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("int"))
 
 
-def field_text(v: Column, spelt: Column, name: str) -> Column:
-    """Text of an object's scalar field. ``spelt`` is the same object of
+def field_text(v: Column, spelt: Column, path: str) -> Column:
+    """Text of the scalar at a path of an object. ``spelt`` is the same object of
     :func:`spelt_document`, from which numbers are taken."""
-    field = F.try_variant_get(v, f"$.{name}", "variant")
+    field = F.try_variant_get(v, path, "variant")
     number = F.schema_of_variant(field).rlike(NUMERIC_VARIANTS)
-    return F.when(number, F.try_variant_get(spelt, f"$.{name}", "string")).otherwise(scalar_text(field))
+    return F.when(number, F.try_variant_get(spelt, path, "string")).otherwise(scalar_text(field))

@@ -175,6 +175,17 @@ class KeyedLoads:
         vals = [F.when(same, F.col(c)).otherwise(F.col(f"last_vals.{c}")).alias(c) for c in self.value_columns]
         return joined.select(*TIME_KEY, *vals, "line_no", "load_id", "last_load_id")
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        """How many rows each applied load ``inserted``, and how many rows that its table
+        held it ``updated``. Loads without rows are left out."""
+        per_load = self.applied_rows.groupBy("load_id", "ord", *TIME_KEY).agg(F.count(F.lit(1)).alias("n"))
+        first = self.per_time.select(*TIME_KEY, "first_ord", "copies")
+        return per_load.join(first, TIME_KEY).groupBy("load_id").agg(
+            F.sum(F.when(F.col("first_ord") == F.col("ord"), F.col("n")).otherwise(0)).alias("inserted"),
+            F.sum(F.when(F.col("first_ord") < F.col("ord"), F.col("copies")).otherwise(0)).alias("updated"),
+        )
+
     @cached_property
     def tables(self) -> DataFrame:
         """One row per table that exists: the applied loads grouped by table

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.json import elements, field_text, is_object, parse_document, spelt_document
+from lakeshore.functions.json import elements, is_object, parse_document, spelt_document
+from lakeshore.functions.json_columns import JsonColumn
 from lakeshore.session import kept
 from lakeshore.plans.lake import lake_of
 from lakeshore.sources import tables
@@ -43,7 +44,7 @@ def manifest_objects(docs: DataFrame) -> DataFrame:
     items = items.where(is_object(F.col("o"))).withColumn("spelt", F.get("spelt", F.col("position")))
     return items.select(
         "manifest_id", "written_at", F.col("position").cast("int").alias("position"),
-        *[field_text(F.col("o"), F.col("spelt"), k).alias(k) for k in MANIFEST_FIELDS],
+        *[JsonColumn(k).value(F.col("o"), F.col("spelt")).alias(k) for k in MANIFEST_FIELDS],
     )
 
 

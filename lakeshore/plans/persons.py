@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.json import elements, has_path, is_container, parse_document, scalar_text, whole_number
+from lakeshore.functions.json import elements, is_container, parse_document, scalar_text
+from lakeshore.functions.json_columns import JsonColumn
 from lakeshore.operators.merge import latest_per_key
 from lakeshore.session import kept
 from lakeshore.sources import batches, tables
@@ -19,25 +20,20 @@ from lakeshore.sources.lake_store import lasting_folder, write_aside
 
 NAME_WIDTH = 50
 SKILL_WIDTH = 8
-_DOB = r"^(\d{4})-(\d{2})-(\d{2})(T(\d{2}):(\d{2}):(\d{2}))?$"
-
-
-def _dob(text: Column) -> Column:
-    """yyyy-mm-ddTHH:MM:SS, or yyyy-mm-dd at midnight, as timestamp_ntz."""
-    part = lambda i: F.regexp_extract(text, _DOB, i)
-    clock = lambda i: F.when(part(4) != "", part(i)).otherwise(F.lit("0"))
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        clock(5).cast("int"), clock(6).cast("int"), clock(7).cast("decimal(16,6)"),
-    )
-    return F.when(text.rlike(_DOB), ts)
+PERSON = [
+    JsonColumn("id", "int", strict=True),
+    JsonColumn("firstName", f"nvarchar({NAME_WIDTH})", "$.info.name"),
+    JsonColumn("lastName", f"nvarchar({NAME_WIDTH})", "$.info.surname"),
+    JsonColumn("age", "int"),
+    JsonColumn("dateOfBirth", "datetime2", "$.dob"),
+]
 
 
 def checked_documents(docs: DataFrame) -> DataFrame:
     """Documents with their persons (array<variant>) and a failure reason
     ('malformed', 'missing_id' or null)."""
     d = docs.withColumn("persons", elements(parse_document(F.col("doc"))))
-    missing = F.exists("persons", lambda p: ~has_path(p, "$.id"))
+    missing = F.exists("persons", lambda p: PERSON[0].refuses(p))
     reason = F.when(F.col("persons").isNull(), F.lit("malformed")).when(missing, F.lit("missing_id"))
     return d.withColumn("reason", reason)
 
@@ -48,11 +44,7 @@ def persons(docs: DataFrame) -> DataFrame:
     p = ok.select("doc_id", "received_at", "source", F.posexplode("persons").alias("position", "p"))
     return p.select(
         "doc_id", "received_at", "source", F.col("position").cast("int").alias("position"), "p",
-        whole_number(F.try_variant_get("p", "$.id", "variant")).alias("id"),
-        F.left(F.try_variant_get("p", "$.info.name", "string"), F.lit(NAME_WIDTH)).alias("firstName"),
-        F.left(F.try_variant_get("p", "$.info.surname", "string"), F.lit(NAME_WIDTH)).alias("lastName"),
-        whole_number(F.try_variant_get("p", "$.age", "variant")).alias("age"),
-        _dob(F.try_variant_get("p", "$.dob", "string")).alias("dateOfBirth"),
+        *[c.value(F.col("p")).alias(c.name) for c in PERSON],
         F.try_variant_get("p", "$.info.skills", "array<variant>").alias("skills"),
     )
 

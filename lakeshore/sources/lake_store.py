@@ -165,6 +165,16 @@ def _move_table(spark: SparkSession, name: str, folder: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def create_json_view(spark: SparkSession, name: str, columns: dict[str, str], folder: str) -> None:
+    """Create ``json_views.<name>`` over the rows in ``folder``, with these columns and
+    types. It replaces an earlier view of the name, whose files stay."""
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS json_views")
+    table = f"json_views.{quote_ident(catalog_name(name))}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    ddl = ", ".join(f"{quote_ident(column)} {kind}" for column, kind in columns.items())
+    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{_quoted(folder)}'")
+
+
 def lasting_folder(spark: SparkSession, kind: str, landing: str) -> str:
     """The folder of a table that outlives single runs: one for each landing zone."""
     return f"{work_root(spark).rstrip('/')}/{kind}/of-{hashlib.sha1(landing.rstrip('/').encode()).hexdigest()}"
