@@ -121,12 +121,18 @@ def register_tables(spark: SparkSession, tables: DataFrame, folder: str) -> None
         list(pool.map(point, names))
 
 
-def served_name(schema: str, table: str) -> str:
+def served_name(schema: str, table: str, catalog: str = "served") -> str:
     """The catalog name of a table that was published from a manifest."""
-    return f"{quote_ident('served_' + catalog_name(schema))}.{quote_ident(catalog_name(table))}"
+    return f"{quote_ident(f'{catalog}_{catalog_name(schema)}')}.{quote_ident(catalog_name(table))}"
 
 
-def create_served(spark: SparkSession, published: DataFrame, stored: DataFrame | None = None) -> None:
+def create_schemas(spark: SparkSession, names: list[str], catalog: str = "served") -> None:
+    """Create the schemas that are missing in one of the catalogs, told apart by prefix."""
+    for schema in sorted(set(map(catalog_name, names))):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident(f'{catalog}_{schema}')}")
+
+
+def create_served(spark: SparkSession, published: DataFrame, stored: DataFrame | None = None, catalog: str = "served") -> None:
     """Create the schemas and tables that are missing in the catalog for ``published``
     (``schema_name``, ``table_name``, ``location``; one small row per table).
 
@@ -140,12 +146,11 @@ def create_served(spark: SparkSession, published: DataFrame, stored: DataFrame |
         place = F.lower(F.trim("location", F.lit("/")))
         rows = rows.withColumn("_place", place).join(stored.select(place.alias("_place"), "folder"), "_place", "left")
     rows = rows.collect()
-    for schema in sorted({catalog_name(r.schema_name) for r in rows}):
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_ident('served_' + schema)}")
+    create_schemas(spark, [r.schema_name for r in rows], catalog)
     root = f"{work_root(spark).rstrip('/')}/served"
 
     def create(row) -> None:
-        name = served_name(row.schema_name, row.table_name)
+        name = served_name(row.schema_name, row.table_name, catalog)
         if row.folder and spark.catalog.tableExists(name):
             _move_table(spark, name, row.folder)
             return

@@ -124,6 +124,21 @@ def load_all(folder: str, key=lambda r: (r.staged_at, r.file_id), only=None):
     return tables, outcome
 
 
+def effects(folder: str, only=None) -> dict:
+    """(rows inserted, rows updated) by every file that applies."""
+    held, found = defaultdict(Counter), {}
+    _, outcome = load_all(folder, only=only)
+    applied = [x for x in versions(folder) if outcome.get(x[0].file_id) == "applied"]
+    for r, lines in sorted(applied, key=lambda x: (x[0].staged_at, x[0].file_id)):
+        _, dataset, table = route(r.prefix, r.file_name)
+        rows = held[dataset.lower(), table.lower()]
+        counts = Counter(t for _, t, _ in parse_file(lines)[1])
+        new = Counter({t: n for t, n in counts.items() if t not in rows})
+        found[r.file_id] = (new.total(), sum(rows[t] for t in counts if t in rows))
+        rows.update(new)
+    return found
+
+
 def lake_rows(tables) -> list[tuple]:
     return sorted(
         ((d, t, time, *vals) for (d, t), rows in tables.items() for time, vals, _ in rows),
