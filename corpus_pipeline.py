@@ -15,6 +15,8 @@ from lakeshore.llm.queries import GOOD
 from lakeshore.llm.storage import stored
 from lakeshore.sources.tables import load
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that resemble those labelled good."""
@@ -61,8 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages, applied to the table ``documents``."""
+    """All stages, applied to the table ``documents``.
+
+    Meanwhile texts go to Python in small batches: machines hold several at a time, in
+    Spark and in Python."""
     docs = load(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    usual = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, "4m")
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(_BATCH_BYTES, usual)
     return docs

@@ -144,20 +144,25 @@ def _rank(buckets: int) -> Callable:
 
     def ranked(low: np.ndarray, ids: np.ndarray, common: np.ndarray, bucket: int, last: bool):
         """What can be sent, what must wait for more, and the common n-grams."""
-        order = np.argsort(low, kind="stable") if len(low) >= 1 << 24 else None
-        if order is None:  # sorting plain numbers is much faster
-            order = np.sort(low << np.uint64(24) | np.arange(len(low), dtype=np.uint64)) & np.uint64((1 << 24) - 1)
-            order = order.astype(np.int64)
+        if len(low) >= 1 << 24:
+            order = np.argsort(low, kind="stable")
+        else:  # sorting plain numbers is much faster; it is done in place, as there are many
+            order = low << np.uint64(24)
+            order |= np.arange(len(low), dtype=np.uint64)
+            order.sort()
+            order &= np.uint64((1 << 24) - 1)
+            order = order.view(np.int64)
         low, ids = low[order], ids[order]
+        del order
         starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-        held = np.diff(np.concatenate([starts, [len(low)]]))
-        many = (held >= COMMON) | np.isin(low[starts], common)
-        common = np.union1d(common, low[starts][many])
-        held = np.where(many, COMMON, held)
-        go = np.repeat(held > 1 if last else many, np.diff(np.concatenate([starts, [len(low)]])))
-        held = np.repeat(held, np.diff(np.concatenate([starts, [len(low)]])))
-        ranks = held.astype(np.uint64) << np.uint64(47) | np.uint64(bucket & 127) << _LOW | low
-        return ids[go], ranks[go], low[~go], ids[~go], common
+        copies, grams = np.diff(np.concatenate([starts, [len(low)]])), low[starts]
+        many = (copies >= COMMON) | np.isin(grams, common)
+        common = np.union1d(common, grams[many])
+        held = np.where(many, COMMON, copies)
+        ready = held > 1 if last else many
+        ranks = held[ready].astype(np.uint64) << np.uint64(47) | np.uint64(bucket & 127) << _LOW | grams[ready]
+        go = np.repeat(ready, copies)
+        return ids[go], np.repeat(ranks, copies[ready]), low[~go], ids[~go], common
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, size = None, 0
@@ -167,9 +172,11 @@ def _rank(buckets: int) -> Callable:
 
         def settle(last: bool):
             nonlocal lows, owners, common, size
-            if not lows:
+            if not any(map(len, lows)):
                 return
-            ids, ranks, low, left, common = ranked(np.concatenate(lows), np.concatenate(owners), common, now, last)
+            gathered = [np.concatenate(lows), np.concatenate(owners)]
+            lows, owners = [], []  # not needed twice
+            ids, ranks, low, left, common = ranked(gathered.pop(0), gathered.pop(), common, now, last)
             lows, owners, size = ([], [], 0) if last else ([low], [left], 0)
             yield from send(ids, ranks)
 

@@ -29,6 +29,7 @@ LABELLED = 4096
 
 _SHAPES, _BYTES, _WORDS = seeds(4, 600), seeds(3, 700), 64
 _SLICE = 1 << 18  # bytes of text described at once
+_BLOCK = 512  # texts compared at once
 
 
 def _shapes() -> np.ndarray:
@@ -138,7 +139,8 @@ def learn(docs: DataFrame, labels: DataFrame, doc: str = "doc_id", text: str = "
 
 def _parts(column: pa.Array) -> Iterator[pa.Array]:
     for part in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), most=_SLICE):
-        yield part.column(0)
+        for begin in range(0, part.num_rows, _BLOCK):
+            yield part.column(0).slice(begin, _BLOCK)
 
 
 def quality(text: Column | str, model: Neighbours, spark: SparkSession) -> Column:
