@@ -16,16 +16,60 @@ broadcast when it is small enough, as decided at run time.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+
+@dataclass(frozen=True)
+class MergeCheck:
+    """What speaks against merging a source into a target."""
+
+    missing_columns: list[str]  # of the target, that the source lacks
+    lossy_columns: list[str]  # with values that the target's type can't hold
+    ambiguous_keys: int  # that match the target and stand on several source rows
+
+    def require_clean(self) -> None:
+        if self.missing_columns or self.lossy_columns or self.ambiguous_keys:
+            raise ValueError(f"nothing was merged: {self}")
+
+
+def _conformed(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The source's values in the target's columns and types; null where a value doesn't fit."""
+    held = {c.lower() for c in source.columns}
+    return source.select(*[source[f.name].try_cast(f.dataType).alias(f.name) for f in target.schema if f.name.lower() in held])
+
+
+def check_merge(target: DataFrame, source: DataFrame, keys: list[str]) -> MergeCheck:
+    """Look for all problems of a merge before anything is written.
+
+    A text fits a type that can read it. Any other value fits if it comes back unchanged, so
+    1.5 doesn't fit an integer and a time of day doesn't fit a date. Columns that only the
+    source has are no problem; the merge ignores them. Null keys match nothing."""
+    kinds = {f.name.lower(): f.dataType for f in source.schema}
+    missing = [c for c in target.columns if c.lower() not in kinds]
+    lossy = {}
+    for f in target.schema:
+        kind = kinds.get(f.name.lower(), f.dataType)
+        if kind != f.dataType:
+            value, cast = source[f.name], source[f.name].try_cast(f.dataType)
+            fits = cast.isNotNull() if isinstance(kind, StringType) else cast.try_cast(kind).eqNullSafe(value)
+            lossy[f.name] = F.count_if(value.isNotNull() & ~fits)
+    counts = source.agg(*lossy.values()).first() if lossy else ()
+    ambiguous = 0
+    if not {k.lower() for k in keys} & {c.lower() for c in missing}:
+        repeated = _conformed(target, source).groupBy(*keys).count().where("count > 1")
+        ambiguous = repeated.join(target.select(*keys), keys, "left_semi").count()
+    return MergeCheck(missing, [name for name, n in zip(lossy, counts) if n], ambiguous)
 
 
-def check_unique_source(source: DataFrame, keys: list[str]) -> DataFrame:
-    """Source keys that occur more than once (a merge would be ambiguous)."""
-    nonnull = source
-    for k in keys:
-        nonnull = nonnull.where(F.col(k).isNotNull())
-    return nonnull.groupBy(*keys).count().where(F.col("count") > 1)
+def checked_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`upsert` of all of the target's columns, in its types, after :func:`check_merge`
+    found no problem; otherwise a ``ValueError`` tells all of them."""
+    check_merge(target, source, keys).require_clean()
+    return upsert(target, _conformed(target, source), keys, [c for c in target.columns if c not in keys])
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:

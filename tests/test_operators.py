@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import csv
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions.csv import split_csv
-from lakeshore.operators.merge import split_existing, upsert
+from lakeshore.operators.merge import check_merge, checked_upsert, split_existing, upsert
 from lakeshore.operators.numbering import nth_row, number_rows
 from tests.helpers import normalise, rows_of
 
@@ -27,6 +28,41 @@ def test_upsert_twice_changes_nothing(spark):
     assert rows_of(upsert(once, source, ["k"], ["x"])) == rows_of(once)
 
 
+def test_checked_upsert_conforms_the_source(spark):
+    target = spark.sql("select * from values ('1', 1, date '2025-01-01'), ('1', 2, null), (null, 3, null) as t(k, x, d)")
+    source = spark.sql("select * from values ('a', 1L, 5.0d, timestamp '2025-02-01'), ('b', 2L, null, null), ('c', 2L, 7.0d, null), ('d', null, 8.0d, null), ('e', null, 8.0d, null) as t(extra, K, x, d)")
+    got = checked_upsert(target, source, ["k"])
+    assert got.schema.simpleString() == target.schema.simpleString()
+    assert rows_of(got.select("k", "x", F.col("d").cast("string").alias("d"))) == normalise(
+        [("1", 5, "2025-02-01"), ("1", 5, "2025-02-01"), (None, 3, None), ("2", None, None), ("2", 7, None), (None, 8, None), (None, 8, None)]
+    )
+
+
+@pytest.mark.parametrize(
+    "source, problems",
+    [
+        ("select 'a' k, 1 x", ([], [], 0)),
+        ("select 'a' k", (["x"], [], 0)),
+        ("select 1 x", (["k"], [], 0)),
+        ("select 'a' k, '12' x", ([], [], 0)),
+        ("select 'a' k, 'n/a' x", ([], ["x"], 0)),
+        ("select 'a' k, 1.5d x", ([], ["x"], 0)),
+        ("select 'a' k, 3000000000 x", ([], ["x"], 0)),
+        ("select 'a' k, 1 x union all select 'a', 1", ([], [], 1)),
+        ("select 'b' k, 1 x union all select 'b', 2", ([], [], 0)),
+        ("select cast(null as string) k, 1 x union all select null, 2", ([], [], 0)),
+        ("select 'a' k, 1 x where false", ([], [], 0)),
+    ],
+)
+def test_problems_are_found_before_a_merge(spark, source, problems):
+    target = spark.sql("select 'a' k, 1 x union all select null, 2")
+    found = check_merge(target, spark.sql(source), ["k"])
+    assert (found.missing_columns, found.lossy_columns, found.ambiguous_keys) == problems
+    if any(problems):
+        with pytest.raises(ValueError, match="nothing was merged"):
+            checked_upsert(target, spark.sql(source), ["k"])
+
+
 def test_split_existing(spark):
     batch = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
     target = spark.createDataFrame([("a",), ("a",)], "k string")
