@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lakeshore.plans import ingest
+from lakeshore.plans import ingest, lake_changes
 from lakeshore.plans.lake import lake_of
 from lakeshore.sources import lake_store
 from tests.helpers import rows_of
@@ -30,7 +30,7 @@ def test_reports_read_fewer_files_than_there_are_tables(spark, tmp_path):
     lake = lake_of(spark, folder)
     expected = [("a", 1.0, 1.0), ("a", 2.0, 2.0), ("b", 4.0, None), ("c", 5.0, 5.0)]
     assert rows_of(lake.rows, ["table_name", "time", "tavg", "prcp"]) == sorted(((f"s{i}", *row) for i in range(TABLES) for row in expected), key=repr)
-    for stored in (lake.rows, ingest.first_load_tables(spark, folder)):
+    for stored in (lake.rows, ingest.first_load_tables(spark, folder), lake_changes.recover_failed_files(spark, folder)):
         assert len(stored.inputFiles()) < TABLES
 
 
