@@ -34,6 +34,14 @@ def test_reports_read_fewer_files_than_there_are_tables(spark, tmp_path):
         assert len(stored.inputFiles()) < TABLES
 
 
+def test_manifests_are_written_by_several_tasks(spark, tmp_path):
+    """Each is a file of its own, so one task would take long for many tables."""
+    named = spark.range(TABLES).select(F.lit("d").alias("schema_name"), F.concat(F.lit("t"), "id").alias("table_name"))
+    lake_store.write_manifests(named, str(tmp_path / "manifests"))
+    written = [f.name for f in (tmp_path / "manifests").rglob("part-*.json")]
+    assert len(written) == TABLES and len({name.split("-")[1] for name in written}) > 1
+
+
 def test_published_names_return_the_stored_rows(spark, tmp_path):
     ingest.ingest_staged_csv(spark, _landing(spark, str(tmp_path)))
     for i in (0, TABLES - 1):
