@@ -42,6 +42,13 @@ def test_manifests_are_written_by_several_tasks(spark, tmp_path):
     assert len(written) == TABLES and len({name.split("-")[1] for name in written}) > 1
 
 
+def test_small_parts_reach_the_rows_without_a_shuffle(spark, tmp_path):
+    """The times of all tables are dealt out once; what reports read needs no shuffle more."""
+    rows = lake_of(spark, _landing(spark, str(tmp_path))).rows
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_published_names_return_the_stored_rows(spark, tmp_path):
     ingest.ingest_staged_csv(spark, _landing(spark, str(tmp_path)))
     for i in (0, TABLES - 1):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import ingest, loads, manifests, persons
+from lakeshore.plans.lake import lake_of
 from lakeshore.sources import batches, lake_store
 from tests.helpers import rows_of
 
@@ -49,6 +50,10 @@ def test_later_records_of_persons_replace_stored_ones(spark, root):
 
 
 def test_published_tables_are_in_the_catalog(spark, small_dir, root):
+    """Those over the location of a lake table return its rows; the others are empty."""
+    lake = lake_of(spark, small_dir)
+    counts = {(r.dataset, r.table_name): r["count"] for r in lake.rows.groupBy("dataset", "table_name").count().collect()}
+    held = {r.location.strip("/").lower(): counts.get((r.dataset, r.table_name), 0) for r in lake.tables.collect()}
     for _ in range(2):
         for row in manifests.publish_manifests(spark, small_dir).collect():
-            assert spark.table(lake_store.served_name(row.schema_name, row.table_name)).count() == 0
+            assert spark.table(lake_store.served_name(row.schema_name, row.table_name)).count() == held.get(row.location.strip("/").lower(), 0)
