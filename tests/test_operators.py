@@ -7,7 +7,7 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.functions.csv import split_csv
+from lakeshore.functions.csv import decimal_or_null, is_plain, split_csv
 from lakeshore.operators.merge import check_merge, checked_upsert, split_existing, upsert
 from lakeshore.operators.numbering import nth_row, number_rows
 from tests.helpers import normalise, rows_of
@@ -88,3 +88,14 @@ def test_number_rows_and_nth(spark):
     assert [(r.table_id, r.rn) for r in got] == [(t, i + 1) for i, (t, _) in enumerate(expected)]
     assert nth_row(df, order, 7).collect()[0].table_id == expected[6][0]
     assert nth_row(df, order, 31).count() == 0
+
+
+def test_plain_lines_read_like_all_others(spark):
+    """Whether a line is taken as it is or read with patterns, its fields are the same.
+    The lines are made up for the test."""
+    lines = ["2024-01-02,1.5,-2,+3.,.5", "2024-01-02 13:00,,1-2,.,-", " 2024-01-02 , 1 ,1e5,NaN,1d", "1 ,2, 3,4\n", '"a,b",1,2', "1 2 3,4", ""]
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select(is_plain(F.col("line")).alias("plain"), F.split("line", ",").alias("fields"))
+    assert [row.plain for row in found.select("plain").collect()] == [True, True, False, False, False, False, True]
+    fields = found.select("plain", F.explode("fields").alias("field"))
+    both = fields.select(decimal_or_null(F.col("field"), F.col("plain")).alias("fast"), decimal_or_null(F.col("field")).alias("slow"))
+    assert both.where("not fast <=> slow").count() == 0 and both.where("fast is not null").count() > 5
