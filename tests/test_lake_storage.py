@@ -50,6 +50,20 @@ def test_small_parts_reach_the_rows_without_a_shuffle(spark, tmp_path):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_rows_are_not_shuffled_to_meet_their_files(spark, tmp_path):
+    """Spark guesses sizes; a landing zone of many files must not pass for a large table."""
+    guess = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(guess, "-1")
+    try:
+        lake = lake_of(spark, _landing(spark, str(tmp_path)))
+        rows = lake.loads.applied_rows
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert lake.rows.count() == 4 * TABLES
+    finally:
+        spark.conf.unset(guess)
+
+
 def test_a_streamed_batch_is_few_files(spark, tmp_path):
     folder = _landing(spark, str(tmp_path))
     listing, lines = (tables.load(spark, folder, name) for name in ("staged_files", "file_lines"))
