@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.session import checkpoint_dir
+from lakeshore.session import checkpoint_dir, shuffles_freed
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -16,9 +16,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: what follows no longer
-    depends on the executors that computed it."""
+    depends on the executors that computed it, and their shuffle files are gone."""
     folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
